@@ -29,9 +29,11 @@ and the first JSON-LD script, which the page's room lookup reads.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -270,6 +272,11 @@ def parse_page(html):
     }
 
 
+# Ship this module's code with the UDF itself, so Python workers need not be
+# able to import the package (no addPyFile or install on every executor).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(PAGE_TYPE)
 def parse_page_udf(html: pd.Series) -> pd.DataFrame:
     parsed = [parse_page(h) for h in html]
