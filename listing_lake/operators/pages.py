@@ -150,3 +150,38 @@ def pagination_cutoff(pages: DataFrame, cutoff: DataFrame) -> DataFrame:
         F.coalesce("pages_dropped", F.lit(0)).cast("long").alias("pages_dropped"),
         F.coalesce("pages_failed", F.lit(0)).cast("long").alias("pages_failed"),
     )
+
+
+def crawl_health(pages: DataFrame, cutoff: DataFrame, ingested: DataFrame) -> DataFrame:
+    """Per crawl: pages by fetch state, stop page, cards kept, distinct urls, capture span.
+
+    pages     the raw captured pages
+    cutoff    ``crawl_cutoff`` over the parsed pages (for the stop page)
+    ingested  ``ingest`` rows (for cards and urls)
+    All three are reduced to one row per crawl before they are joined.
+    """
+    state = fetch_state(F.col("status"))
+    distinct = pages.select(*PAGE_KEY, "fetched_at", state.alias("fetch_state")).dropDuplicates(PAGE_KEY)
+    per_page = distinct.groupBy(*CRAWL_KEY).agg(
+        F.count(F.lit(1)).alias("n_pages"),
+        F.count_if(F.col("fetch_state") == "ok").alias("n_ok"),
+        F.count_if(F.col("fetch_state") == "http_error").alias("n_http_error"),
+        F.count_if(F.col("fetch_state") == "transport_error").alias("n_transport_error"),
+        F.min("fetched_at").alias("first_fetch"),
+        F.max("fetched_at").alias("last_fetch"),
+    )
+    stops = cutoff.groupBy(*CRAWL_KEY).agg(F.min("stop_page").alias("stop_page"))
+    cards = ingested.groupBy(*CRAWL_KEY).agg(
+        F.count(F.lit(1)).alias("n_cards"),
+        F.count_distinct(F.when(F.col("url") != "N/A", F.col("url"))).alias("n_urls"),
+    )
+    out = per_page.join(stops, CRAWL_KEY, "left").join(cards, CRAWL_KEY, "left")
+    return out.select(
+        *CRAWL_KEY,
+        *[F.col(c).cast("long").alias(c) for c in ["n_pages", "n_ok", "n_http_error", "n_transport_error"]],
+        F.col("stop_page").cast("int").alias("stop_page"),
+        F.coalesce("n_cards", F.lit(0)).cast("long").alias("n_cards"),
+        F.coalesce("n_urls", F.lit(0)).cast("long").alias("n_urls"),
+        "first_fetch",
+        "last_fetch",
+    )

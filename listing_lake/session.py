@@ -27,6 +27,7 @@ def build_session(master: str = "local[*]", app_name: str = "listing_lake", **co
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
     )
     for key, value in {**REQUIRED_CONF, **conf}.items():

@@ -90,26 +90,44 @@ def write_bronze_json(table: DataFrame, path: str) -> None:
     ).json(path)
 
 
+def _first_char(spark: SparkSession, path: str) -> str:
+    """First character of a file that is neither white space nor a byte-order mark."""
+    fs, hpath = _jvm_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        head = b""
+        while True:
+            chunk = bytearray(256)
+            n = stream.read(chunk)
+            if n is None or n <= 0:
+                return ""
+            head += bytes(chunk[:n])
+            text = head.decode("utf-8", errors="ignore").lstrip("\ufeff \t\r\n")
+            if text:
+                return text[0]
+    finally:
+        stream.close()
+
+
 def read_bronze_json(spark: SparkSession, path: str, layout: str = "lines") -> DataFrame:
     """Read a Bronze JSON table stored as JSON Lines (``lines``) or one indented array (``array``).
 
-    Values stay exactly as stored. A file read with the wrong layout yields
-    corrupt records; those make the read fail instead of returning partial rows.
+    Values stay exactly as stored. Reading a file with the wrong layout fails
+    instead of returning partial rows: a malformed line fails the lines read
+    (FAILFAST), and an array read first checks that every file opens with '['
+    (only the first bytes of each file are looked at), because a multi-line
+    read of a JSON Lines file would silently stop after its first record.
     """
     if layout not in ("lines", "array"):
         raise ValueError(f"layout must be 'lines' or 'array', not {layout!r}")
-    schema = T.StructType(list(LISTING_RECORD.fields) + [T.StructField("_corrupt_record", T.StringType())])
-    reader = spark.read.schema(schema).option("mode", "PERMISSIVE").option(
-        "columnNameOfCorruptRecord", "_corrupt_record"
-    )
-    if layout == "array":
-        reader = reader.option("multiLine", "true")
-    raw = reader.json(path)
-    # An indented array read as lines gives '[' and '{' fragments, and JSON
-    # Lines read as one array give a corrupt first record: fail on either.
-    failure = F.raise_error(F.concat(F.lit(f"not a JSON {layout} file: "), F.substring("_corrupt_record", 1, 80)))
-    checked = raw.where(F.when(F.col("_corrupt_record").isNotNull(), failure).isNull())
-    return checked.select(*RECORD_COLUMNS)
+    reader = spark.read.schema(LISTING_RECORD).option("mode", "FAILFAST")
+    if layout == "lines":
+        return reader.json(path).select(*RECORD_COLUMNS)
+    found = spark.read.text(path).inputFiles()
+    for name in found:
+        if _first_char(spark, name) not in ("[", ""):
+            raise WrongLayout(f"{name} is not one JSON array")
+    return reader.option("multiLine", "true").json(path).select(*RECORD_COLUMNS)
 
 
 # ---------------------------------------------------------------- publishing
