@@ -96,15 +96,15 @@ def _first_char(spark: SparkSession, path: str) -> str:
     stream = fs.open(hpath)
     try:
         head = b""
-        while True:
-            chunk = bytearray(256)
-            n = stream.read(chunk)
-            if n is None or n <= 0:
+        while len(head) < 4096:
+            byte = stream.read()  # one byte per call: a py4j buffer argument is copied, not filled
+            if byte < 0:
                 return ""
-            head += bytes(chunk[:n])
+            head += bytes([byte])
             text = head.decode("utf-8", errors="ignore").lstrip("\ufeff \t\r\n")
             if text:
                 return text[0]
+        return ""
     finally:
         stream.close()
 
