@@ -7,6 +7,8 @@ Regular expressions carry ``(?iU)`` where they must ignore case: Java's
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ SCRAPED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # separators, group 2 the fraction.
 NUMBER_GRAMMAR = r"^([0-9]{1,3}(?:[ .][0-9]{3})+|[0-9]+)(?:[,.]([0-9]{1,2}))? ?{unit}\z"
 
-SILVER_ROOMS = r"^([0-9]+) camere$"
+SILVER_ROOMS = r"^([0-9]+) camere\z"
 SILVER_STUDIO = "1 camera"
 
 
@@ -186,3 +188,34 @@ def rooms_number(text: Column) -> Column:
     return F.when(text == SILVER_STUDIO, F.lit(1)).otherwise(
         F.when(text.rlike(SILVER_ROOMS), F.regexp_extract(text, SILVER_ROOMS, 1).try_cast("int"))
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+# Unicode white space for RE2, whose \s is ASCII only (Java's (?U)\s is Unicode).
+_RE2_SPACE = r"\s\pZ\x{85}\x{0B}"
+
+
+def re2_pattern(pattern: str) -> str:
+    """A pattern of this module in DuckDB's RE2 dialect, Unicode \\s and \\d kept."""
+    inside = re.sub(r"\[([^\]]*)\]", lambda m: "[" + m.group(1).replace(r"\s", _RE2_SPACE) + "]", pattern)
+    parts = re.split(r"(\[[^\]]*\])", inside)
+    out = [p if p.startswith("[") else p.replace(r"\s", f"[{_RE2_SPACE}]") for p in parts]
+    return "".join(out).replace(r"\d", r"\p{Nd}")
+
+
+def _sql_digits(pattern: str) -> str:
+    return f"nullif(regexp_extract(s, '(?i){re2_pattern(pattern)}', 1), '') || ' camere'"
+
+
+# DuckDB statement of rooms_from_text over the distinct titles of listing_snapshot.
+ROOMS_FROM_TEXT_SQL = f"""
+WITH t AS (SELECT DISTINCT title, replace(title, '-', ' ') AS s FROM listing_snapshot WHERE title IS NOT NULL)
+SELECT title, coalesce(
+  {_sql_digits(ROOMS_LABEL_VALUE)},
+  {_sql_digits(ROOMS_WORD)},
+  {_sql_digits(ROOMS_ABBREV)},
+  CASE WHEN regexp_matches(s, '(?i){re2_pattern(STUDIO_WORD)}') THEN '1 camera' END
+) AS rooms
+FROM t
+"""

@@ -186,3 +186,34 @@ def quality_report(table: DataFrame) -> DataFrame:
         (F.col("n_null") + F.col("n_na") + F.col("n_empty")).cast("long").alias("n_missing"),
         F.col("n_distinct").cast("long").alias("n_distinct"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the table ``listing_snapshot`` stating what the
+# queries above return, used by the tests as an independent second answer.
+
+NORMALIZE_MISSING_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {c} IN ('N/A', '') THEN NULL ELSE {c} END AS {c}" for c in RECORD_COLUMNS
+) + " FROM listing_snapshot"
+
+QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_null, "
+    f"count(*) FILTER (WHERE {c} = 'N/A') AS n_na, count(*) FILTER (WHERE {c} = '') AS n_empty, "
+    f"count(*) - count({c}) + count(*) FILTER (WHERE {c} IN ('N/A', '')) AS n_missing, "
+    f"count(DISTINCT {c}) FILTER (WHERE {c} NOT IN ('N/A', '')) AS n_distinct FROM listing_snapshot"
+    for c in RECORD_COLUMNS
+)
+
+_OTHERS = [c for c in RECORD_COLUMNS if c != "url"]
+
+DUPLICATE_URLS_SQL = f"""
+WITH norm AS ({NORMALIZE_MISSING_SQL}),
+dist AS (SELECT url, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM norm) WHERE url IS NOT NULL GROUP BY url)
+SELECT url, count(*) AS n_rows, any_value(dist.n_distinct) AS n_distinct,
+  list_filter([{", ".join(
+      f"CASE WHEN count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*)) THEN '{c}' END"
+      for c in _OTHERS)}], lambda x: x IS NOT NULL) AS differing_columns
+FROM norm JOIN dist USING (url)
+GROUP BY url HAVING count(*) >= 2
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from listing_lake.operators.silver import SILVER_TABLE_SQL
 from listing_lake.operators.sightings import price_per_sqm
 
 
@@ -145,3 +146,46 @@ def active_listings(silver: DataFrame, latest: DataFrame) -> DataFrame:
     joined = silver.join(last, silver["url"] == last["_url"], "left")
     kept = joined.where(F.col("last_status").isNull() | (F.col("last_status") != 410))
     return kept.select(*silver.columns, "last_status", "last_fetched_at")
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over ``listing_snapshot`` stating what the exact market
+# views return (through the Silver statement), used by the tests.
+
+PRICE_PER_SQM_BY_LOCATION_SQL = f"""
+SELECT location, count(*) AS n_listings,
+  count(*) FILTER (WHERE price_eur > 0 AND area_sqm > 0) AS n_priced,
+  avg(CAST(price_eur AS DOUBLE) / CAST(area_sqm AS DOUBLE)) FILTER (WHERE price_eur > 0 AND area_sqm > 0)
+    AS avg_price_per_sqm
+FROM ({SILVER_TABLE_SQL}) GROUP BY location
+"""
+
+SUPPLY_BY_SECTOR_ROOMS_SQL = f"""
+SELECT TRY_CAST(nullif(regexp_extract(location, '(?i)sector(?:ul)? ?([0-9]+)', 1), '') AS INTEGER) AS sector,
+  rooms, count(*) AS n_listings, avg(CAST(price_eur AS DOUBLE)) AS avg_price_eur,
+  avg(CAST(area_sqm AS DOUBLE)) AS avg_area_sqm
+FROM ({SILVER_TABLE_SQL}) GROUP BY ALL
+"""
+
+REPOST_CANDIDATES_SQL = f"""
+SELECT price_eur, area_sqm, rooms, location, count(DISTINCT url) AS n_urls, list_sort(list(DISTINCT url)) AS urls
+FROM ({SILVER_TABLE_SQL})
+WHERE price_eur IS NOT NULL AND area_sqm IS NOT NULL AND rooms IS NOT NULL AND location IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT url) >= 2
+"""
+
+PRICE_OUTLIERS_SQL = f"""
+WITH rows AS (
+  SELECT listing_id, rooms, CAST(price_eur AS DOUBLE) / CAST(area_sqm AS DOUBLE) AS price_per_sqm
+  FROM ({SILVER_TABLE_SQL}) WHERE price_eur > 0 AND area_sqm > 0 AND rooms IS NOT NULL
+),
+q AS (
+  SELECT rooms, quantile_cont(price_per_sqm, 0.25) AS q1, quantile_cont(price_per_sqm, 0.75) AS q3
+  FROM rows GROUP BY rooms
+)
+SELECT listing_id, rooms, price_per_sqm, q1, q3,
+  CASE WHEN price_per_sqm < q1 - 1.5 * (q3 - q1) THEN 'low' ELSE 'high' END AS side
+FROM rows JOIN q USING (rooms)
+WHERE price_per_sqm < q1 - 1.5 * (q3 - q1) OR price_per_sqm > q3 + 1.5 * (q3 - q1)
+"""

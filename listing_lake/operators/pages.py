@@ -185,3 +185,22 @@ def crawl_health(pages: DataFrame, cutoff: DataFrame, ingested: DataFrame) -> Da
         "first_fetch",
         "last_fetch",
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the captured tables stating what page_frontier and
+# scan_pages return, used by the tests as an independent second answer.
+
+PAGE_FRONTIER_SQL = """
+SELECT target_id, CAST(n AS INTEGER) AS page_no, base_url || '?page=' || CAST(n AS VARCHAR) AS url
+FROM search_targets, range(1, CAST(greatest(max_pages, 0) AS BIGINT) + 1) AS r(n)
+"""
+
+SCAN_PAGES_SQL = """
+SELECT DISTINCT run_id, crawl_id, page_no, url, fetched_at, status,
+  CASE WHEN status IS NULL THEN 'transport_error' WHEN status BETWEEN 400 AND 599 THEN 'http_error' ELSE 'ok' END
+    AS fetch_state,
+  CAST(octet_length(encode(html)) AS INTEGER) AS html_bytes
+FROM search_pages
+"""

@@ -232,3 +232,7 @@ def detail_source_agreement(detail: DataFrame) -> DataFrame:
 def as_int(c: str) -> F.Column:
     """The number of a '<n> camere' text as an integer ('03' is 3)."""
     return F.regexp_extract(F.col(c), r"^(-?[0-9]+) ", 1).try_cast("int")
+
+
+# DuckDB statement of missing_rooms over ``listing_snapshot``, for the tests.
+MISSING_ROOMS_SQL = "SELECT * FROM listing_snapshot WHERE rooms IS NULL OR rooms = 'N/A'"

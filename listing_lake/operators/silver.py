@@ -136,3 +136,88 @@ def unparsed_values(bronze: DataFrame) -> DataFrame:
     ).select("c.*")
     bad = cells.where(F.col("raw_text").isNotNull() & F.col("bad"))
     return bad.groupBy("column_name", "raw_text").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the table ``listing_snapshot`` that state what the
+# Silver queries return, used by the tests as an independent second answer.
+
+
+def _sql_normalised(table: str) -> str:
+    cols = ", ".join(f"CASE WHEN {c} IN ('N/A', '') THEN NULL ELSE {c} END AS {c}" for c in RECORD_COLUMNS)
+    return f"SELECT {cols} FROM {table}"
+
+
+def _sql_amount(col: str, unit: str) -> str:
+    text = f"replace(replace({col}, chr(160), ' '), chr(8239), ' ')"
+    pattern = f"'^([0-9]{{1,3}}(?:[ .][0-9]{{3}})+|[0-9]+)(?:[,.]([0-9]{{1,2}}))? ?{unit}$'"
+    whole = f"regexp_replace(regexp_extract({text}, {pattern}, 1), '[ .]', '', 'g')"
+    frac = f"regexp_extract({text}, {pattern}, 2)"
+    number = f"{whole} || CASE WHEN {frac} <> '' THEN '.' || {frac} ELSE '' END"
+    return f"CASE WHEN regexp_matches({text}, {pattern}) THEN TRY_CAST({number} AS DECIMAL(14,2)) END"
+
+
+_SQL_ROOMS = (
+    "CASE WHEN rooms = '1 camera' THEN 1 WHEN regexp_matches(rooms, '^[0-9]+ camere$') "
+    "THEN TRY_CAST(regexp_extract(rooms, '^([0-9]+) camere$', 1) AS INTEGER) END"
+)
+
+_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in RECORD_COLUMNS if c not in ("url", "scraped_at"))
+
+# Every input row once, typed, with the first reason that applies (NULL: clean).
+JUDGED_SQL = f"""
+WITH norm AS ({_sql_normalised("listing_snapshot")}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY scraped_at DESC NULLS LAST, {_TIE_ORDER}) AS rn
+  FROM norm WHERE url IS NOT NULL
+),
+kept AS (
+  SELECT {", ".join(RECORD_COLUMNS)} FROM ranked WHERE rn = 1
+  UNION ALL
+  SELECT {", ".join(RECORD_COLUMNS)} FROM norm WHERE url IS NULL
+),
+typed AS (
+  SELECT *, {_sql_amount("price", "€")} AS t_price_eur, {_sql_amount("area", "m²")} AS t_area_sqm,
+         {_SQL_ROOMS} AS t_rooms
+  FROM kept
+)
+SELECT *,
+  CASE
+    WHEN url IS NULL THEN 'no_key'
+    WHEN price IS NOT NULL AND (t_price_eur IS NULL OR t_price_eur <= 0) THEN 'bad_price'
+    WHEN (title IS NULL)::INT + (t_price_eur IS NULL)::INT + (t_area_sqm IS NULL)::INT
+         + (t_rooms IS NULL)::INT + (location IS NULL)::INT >= {NULL_HEAVY_THRESHOLD} THEN 'null_heavy'
+  END AS reject_reason
+FROM typed
+"""
+
+SILVER_TABLE_SQL = f"""
+SELECT md5(url) AS listing_id, TRY_CAST(scraped_at AS TIMESTAMP) AS scraped_at, source, title,
+       t_price_eur AS price_eur, t_area_sqm AS area_sqm, t_rooms AS rooms, location, url
+FROM ({JUDGED_SQL}) WHERE reject_reason IS NULL
+"""
+
+SILVER_REJECTS_SQL = f"""
+SELECT {", ".join(RECORD_COLUMNS)}, reject_reason FROM ({JUDGED_SQL}) WHERE reject_reason IS NOT NULL
+"""
+
+REJECT_SUMMARY_SQL = f"""
+WITH counts AS (
+  SELECT r.reason, count(j.reason) AS n_rows
+  FROM (VALUES ('no_key'), ('bad_price'), ('null_heavy'), ('clean')) AS r(reason)
+  LEFT JOIN (SELECT coalesce(reject_reason, 'clean') AS reason FROM ({JUDGED_SQL})) AS j USING (reason)
+  GROUP BY r.reason
+)
+SELECT reason, n_rows, CASE WHEN sum(n_rows) OVER () > 0 THEN n_rows / sum(n_rows) OVER () END AS share
+FROM counts
+"""
+
+UNPARSED_VALUES_SQL = f"""
+WITH norm AS ({_sql_normalised("listing_snapshot")})
+SELECT 'price' AS column_name, price AS raw_text, count(*) AS n_rows FROM norm
+WHERE price IS NOT NULL AND {_sql_amount("price", "€")} IS NULL GROUP BY price
+UNION ALL
+SELECT 'area', area, count(*) FROM norm
+WHERE area IS NOT NULL AND {_sql_amount("area", "m²")} IS NULL GROUP BY area
+"""
