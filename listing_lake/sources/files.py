@@ -238,3 +238,8 @@ class SnapshotStore:
             ).text(f"{target}/_batch")
         table.write.mode("append" if batch_id is not None else "overwrite").parquet(target)
         return version
+
+
+# DuckDB statement of the nine columns exactly as stored: what a JSON or Parquet
+# round trip of ``listing_snapshot`` must give back, for the tests.
+BRONZE_AS_STORED_SQL = "SELECT " + ", ".join(RECORD_COLUMNS) + " FROM listing_snapshot"
