@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions import json_rules as J
 from listing_lake.schemas import RECORD_COLUMNS
+from listing_lake.sources.tables import spread_for_parsing
 
 FIXED = "fixed"
 EXPIRED = "expired"
@@ -30,7 +31,7 @@ GONE_STATUS = 410
 
 def detail_rooms(detail: DataFrame) -> DataFrame:
     """Each response with the room text of its two embedded sources (html dropped)."""
-    return detail.select(
+    return spread_for_parsing(detail).select(
         "url",
         "fetched_at",
         "status",
