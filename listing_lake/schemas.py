@@ -75,3 +75,17 @@ SILVER_COLUMNS = [
     "location",
     "url",
 ]
+
+SILVER_RECORD = T.StructType(
+    [
+        T.StructField("listing_id", T.StringType()),
+        T.StructField("scraped_at", T.TimestampType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("price_eur", T.DecimalType(14, 2)),
+        T.StructField("area_sqm", T.DecimalType(14, 2)),
+        T.StructField("rooms", T.IntegerType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("url", T.StringType()),
+    ]
+)

@@ -45,3 +45,8 @@ def sf_mid() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def sf_large() -> str:
+    return os.path.join(data_root(), "sf0.1")
