@@ -137,19 +137,23 @@ def _candidates_with_fate(table: DataFrame, latest: DataFrame) -> DataFrame:
     return joined.withColumn("_outcome", F.coalesce(F.col("_outcome"), F.lit(FAILED)))
 
 
-def repair(table: DataFrame, outcomes: DataFrame) -> DataFrame:
+def repair(table: DataFrame, outcomes: DataFrame, fill: bool = True, drop: bool = True) -> DataFrame:
     """Fill rooms of fixed candidates, drop expired ones; every other row unchanged.
 
     table     stored rows (any columns, including the nine record columns)
     outcomes  ``detail_outcome`` rows
+    fill      replace rooms of fixed candidates (the backfill step alone: drop=False)
+    drop      remove expired candidates (the deletion step alone: fill=False)
     """
     latest = candidate_latest(table, outcomes)
     cols = table.columns
     keep = table.where(~is_candidate())
-    fated = _candidates_with_fate(table, latest).where(F.col("_outcome") != EXPIRED)
+    fated = _candidates_with_fate(table, latest)
+    if drop:
+        fated = fated.where(F.col("_outcome") != EXPIRED)
     fixed = fated.select(
         *[
-            F.when(F.col("_outcome") == FIXED, F.col("_rooms")).otherwise(F.col("rooms")).alias(c)
+            F.when(F.lit(fill) & (F.col("_outcome") == FIXED), F.col("_rooms")).otherwise(F.col("rooms")).alias(c)
             if c == "rooms"
             else F.col(c)
             for c in cols

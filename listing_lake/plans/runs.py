@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.functions import text_rules as R
-from listing_lake.operators import bronze, market, models, pages, records, repair, sightings, silver, similar
+from listing_lake.operators import bronze, fields, market, models, pages, records, repair, sightings, silver, similar
 from listing_lake.plans import jobs
 from listing_lake.schemas import RECORD_COLUMNS
 from listing_lake.session import ensure_conf, new_work_dir
@@ -331,3 +331,98 @@ def fair_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rooms_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.rooms_classifier(_snapshot(spark, tables_dir), _ingested(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- single field rules
+
+
+def _fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.card_fields(_parsed(spark, tables_dir))
+
+
+def title_link(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.title_link(_fields(spark, tables_dir))
+
+
+def absolute_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.absolute_url(_fields(spark, tables_dir))
+
+
+def listing_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.listing_ids(_fields(spark, tables_dir))
+
+
+def price_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.price_text(_fields(spark, tables_dir))
+
+
+def area_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.area_text(_fields(spark, tables_dir))
+
+
+def location_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.location_text(_fields(spark, tables_dir))
+
+
+def rooms_from_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.rooms_from_label(_fields(spark, tables_dir))
+
+
+def attach_page_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.attach_page_rooms(_fields(spark, tables_dir))
+
+
+def rooms_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.rooms_resolve(_fields(spark, tables_dir))
+
+
+def rooms_enum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.rooms_enum(_parsed(spark, tables_dir))
+
+
+def detail_rooms_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.detail_rooms_state(repair.detail_rooms(_details(spark, tables_dir)))
+
+
+def detail_rooms_jsonld(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.detail_rooms_jsonld(repair.detail_rooms(_details(spark, tables_dir)))
+
+
+def ok_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.ok_page_rows(_pages(spark, tables_dir))
+
+
+def backfill_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repair.repair(_snapshot(spark, tables_dir), _outcomes(spark, tables_dir), fill=True, drop=False)
+
+
+def drop_expired(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repair.repair(_snapshot(spark, tables_dir), _outcomes(spark, tables_dir), fill=False, drop=True)
+
+
+def union_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stored, batch = _stored_and_batch(spark, tables_dir)
+    both = stored.withColumn("origin", F.lit("stored")).unionByName(batch.withColumn("origin", F.lit("batch")))
+    return both.select(*RECORD_COLUMNS, "origin")
+
+
+def keep_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stored, batch = _stored_and_batch(spark, tables_dir)
+    return bronze.records_only(bronze.keep_last(stored.unionByName(batch)))
+
+
+def price_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.typed_values(_snapshot(spark, tables_dir), "price", R.price_eur, "price_eur")
+
+
+def area_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.typed_values(_snapshot(spark, tables_dir), "area", R.area_sqm, "area_sqm")
+
+
+def rooms_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.typed_values(_snapshot(spark, tables_dir), "rooms", R.rooms_number, "rooms_n")
+
+
+def quality_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    judged = silver.judged(_snapshot(spark, tables_dir))
+    return judged.select(*RECORD_COLUMNS, "reject_reason")

@@ -94,3 +94,33 @@ def test_silver_law(spark, odd):
     snapshot = pd.read_parquet(os.path.join(odd, "listing_snapshot.parquet"))
     urls = snapshot.url.where(~snapshot.url.isin(["N/A", ""]), None).dropna().nunique()
     assert silver + winners_rejected == urls
+
+
+def test_keep_last_is_upsert(spark, sf_mid):
+    assert _rows(_pdf(runs.keep_last(spark, sf_mid)), RECORD_COLUMNS) == _rows(
+        _pdf(runs.upsert(spark, sf_mid)), RECORD_COLUMNS
+    )
+
+
+def test_field_views_agree_with_records(spark, sf_mid):
+    key = ["run_id", "crawl_id", "page_no", "card_pos"]
+    recs = _pdf(runs.card_records(spark, sf_mid)).set_index(key).sort_index()
+    for view, column in [
+        (runs.title_link, "title"), (runs.price_text, "price"), (runs.area_text, "area"),
+        (runs.location_text, "location"), (runs.rooms_resolve, "rooms"), (runs.listing_id, "listing_id"),
+        (runs.absolute_url, "url"),
+    ]:
+        got = _pdf(view(spark, sf_mid)).set_index(key).sort_index()[column].fillna("N/A")
+        assert got.index.equals(recs.index)
+        assert (got == recs[column]).all(), column
+
+
+def test_backfill_and_drop_compose_to_repair(spark, sf_mid):
+    full = _rows(_pdf(runs.repair_listings(spark, sf_mid)), RECORD_COLUMNS)
+    backfilled = _pdf(runs.backfill_rooms(spark, sf_mid))
+    dropped = _pdf(runs.drop_expired(spark, sf_mid))
+    expired = set(_pdf(runs.expired_listings(spark, sf_mid)).url)
+    assert _rows(backfilled[~backfilled.url.isin(expired) | backfilled.rooms.notna() & (backfilled.rooms != "N/A")],
+                 RECORD_COLUMNS) == full
+    snapshot = _pdf(tables.listing_snapshot(spark, sf_mid))
+    assert len(dropped) == len(full) and len(backfilled) == len(snapshot)
