@@ -204,34 +204,62 @@ HISTORY_FIELDS = ["title", "price", "area", "rooms", "location"]
 
 
 def listing_history(ingested: DataFrame) -> DataFrame:
-    """Versions of each url's displayed fields, in arrival order (slowly changing dimension)."""
+    """Versions of each url's displayed fields, in arrival order (slowly changing dimension).
+
+    A new version starts at a url's first sighting and whenever its fields
+    differ from the previous sighting. A promoted url may hold a large share
+    of all sightings, so no step puts all of a url's sightings in one task:
+    versions are first numbered inside each crawl (bounded by the crawl's
+    pages), then stitched across crawls from one summary row per (url, crawl),
+    and validity ranges come from joins on (url, version).
+    """
+    crawl = ["url", "run_id", "crawl_id"]
+    fields = F.struct(*HISTORY_FIELDS)
     s = ingested.where(F.col("url") != MISSING).select(
         "url", *ARRIVAL_COLUMNS, "scraped_at", *[R.normalize_missing(F.col(c)).alias(c) for c in HISTORY_FIELDS]
     )
-    w = Window.partitionBy("url").orderBy(*ARRIVAL_COLUMNS)
-    fields = F.struct(*HISTORY_FIELDS)
-    prev = F.lag(fields).over(w)
-    first_row = F.row_number().over(w) == 1
-    flagged = s.withColumn("_new", F.when(first_row | ~fields.eqNullSafe(prev), 1).otherwise(0))
-    versioned = flagged.withColumn(
-        "version", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    w_in = Window.partitionBy(*crawl).orderBy("page_no", "card_pos")
+    prev = F.lag(fields).over(w_in)
+    flagged = s.withColumn("_new", F.when(prev.isNull() | ~fields.eqNullSafe(prev), 1).otherwise(0))
+    local = flagged.withColumn("_lv", F.sum("_new").over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
+
+    per_crawl = local.groupBy(*crawl).agg(
+        F.min(F.struct("page_no", "card_pos", fields.alias("f"))).alias("_first"),
+        F.max(F.struct("page_no", "card_pos", fields.alias("f"))).alias("_last"),
+        F.max("_lv").alias("_n_local"),
+    )
+    w_url = Window.partitionBy("url").orderBy("run_id", "crawl_id")
+    prev_last = F.lag(F.col("_last.f")).over(w_url)
+    starts_new = F.when(prev_last.isNull() | ~F.col("_first.f").eqNullSafe(prev_last), 1).otherwise(0)
+    counted = per_crawl.select(*crawl, "_n_local", starts_new.alias("_starts_new")).withColumn(
+        "_in_crawl", F.col("_n_local") - 1 + F.col("_starts_new")
+    )
+    offsets = counted.select(
+        *crawl,
+        "_starts_new",
+        F.coalesce(F.sum("_in_crawl").over(w_url.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"),
+    )
+    versioned = local.join(offsets, crawl).withColumn(
+        "version", F.col("_base") + F.col("_lv") - 1 + F.col("_starts_new")
     )
     per_version = versioned.groupBy("url", "version").agg(
         F.min(F.struct(arrival().alias("a"), "scraped_at", *HISTORY_FIELDS)).alias("f"),
         F.count(F.lit(1)).alias("n_sightings"),
     )
-    v = Window.partitionBy("url").orderBy("version")
-    valid_from = R.read_utc(F.col("f.scraped_at"))
     out = per_version.select(
         "url", F.col("version").cast("int").alias("version"),
         *[F.col(f"f.{c}").alias(c) for c in HISTORY_FIELDS],
-        valid_from.alias("valid_from"),
+        R.read_utc(F.col("f.scraped_at")).alias("valid_from"),
         F.col("n_sightings").cast("long"),
     )
-    nxt = F.lead("valid_from").over(v)
-    return out.select(
-        "url", "version", *HISTORY_FIELDS, "valid_from", nxt.alias("valid_to"), "n_sightings",
-        F.lead("version").over(v).isNull().alias("is_current"),
+    following = out.select(
+        "url", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to")
+    )
+    latest = out.groupBy("url").agg(F.max("version").alias("_max_version"))
+    joined = out.join(following, ["url", "version"], "left").join(latest, "url")
+    return joined.select(
+        "url", "version", *HISTORY_FIELDS, "valid_from", "valid_to", "n_sightings",
+        (F.col("version") == F.col("_max_version")).alias("is_current"),
     )
 
 

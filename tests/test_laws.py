@@ -124,3 +124,30 @@ def test_backfill_and_drop_compose_to_repair(spark, sf_mid):
                  RECORD_COLUMNS) == full
     snapshot = _pdf(tables.listing_snapshot(spark, sf_mid))
     assert len(dropped) == len(full) and len(backfilled) == len(snapshot)
+
+
+def test_listing_history_matches_sighting_walk(spark, sf_large):
+    fields = ["title", "price", "area", "rooms", "location"]
+    ing = _pdf(runs.ingest(spark, sf_large))
+    ing = ing[ing.url != "N/A"].sort_values(["url", "run_id", "crawl_id", "page_no", "card_pos"])
+    for c in fields:
+        ing[c] = ing[c].where(~ing[c].isin(["N/A", ""]), None)
+    want = []
+    for url, g in ing.groupby("url", sort=False):
+        versions = []
+        for r in g.itertuples(index=False):
+            key = tuple(getattr(r, c) for c in fields)
+            if not versions or versions[-1][0] != key:
+                versions.append([key, 0])
+            versions[-1][1] += 1
+        for i, (key, n) in enumerate(versions, start=1):
+            want.append((url, i, *key, n, i == len(versions)))
+    got = _pdf(runs.listing_history(spark, sf_large))
+    cols = ["url", "version", *fields, "n_sightings", "is_current"]
+    assert _rows(got, cols) == sorted((tuple(None if pd.isna(v) else v for v in r) for r in want), key=repr)
+    by_key = got.set_index(["url", "version"])
+    for (url, version), row in by_key.iterrows():
+        if not row.is_current:
+            assert row.valid_to == by_key.loc[(url, version + 1), "valid_from"]
+        else:
+            assert pd.isna(row.valid_to)
