@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions import text_rules as R
 from listing_lake.schemas import ARRIVAL_COLUMNS
+from listing_lake.session import cut_lineage
 
 MISSING = R.MISSING
 
@@ -138,7 +139,8 @@ def price_changes(ingested: DataFrame) -> DataFrame:
 
 def new_and_gone_by_run(ingested: DataFrame, pages: DataFrame) -> DataFrame:
     """Per run present in the pages: urls seen, seen for the first time, and gone since the previous run."""
-    seen = sightings(ingested).select("url", "run_id").distinct()
+    # Read by four branches below: computed once.
+    seen = cut_lineage(sightings(ingested).select("url", "run_id").distinct())
     runs = pages.select("run_id").distinct()
     # Runs are the weekly crawl rounds: a handful of rows, ordered without a partition key.
     ordered = runs.select("run_id", F.lag("run_id").over(Window.orderBy("run_id")).alias("prev_run"))
@@ -215,9 +217,10 @@ def listing_history(ingested: DataFrame) -> DataFrame:
     """
     crawl = ["url", "run_id", "crawl_id"]
     fields = F.struct(*HISTORY_FIELDS)
-    s = ingested.where(F.col("url") != MISSING).select(
+    # Read by several branches below: computed (pages parsed) once.
+    s = cut_lineage(ingested.where(F.col("url") != MISSING).select(
         "url", *ARRIVAL_COLUMNS, "scraped_at", *[R.normalize_missing(F.col(c)).alias(c) for c in HISTORY_FIELDS]
-    )
+    ))
     w_in = Window.partitionBy(*crawl).orderBy("page_no", "card_pos")
     prev = F.lag(fields).over(w_in)
     flagged = s.withColumn("_new", F.when(prev.isNull() | ~fields.eqNullSafe(prev), 1).otherwise(0))

@@ -16,7 +16,7 @@ from listing_lake.functions import text_rules as R
 from listing_lake.operators import bronze, fields, market, models, pages, records, repair, sightings, silver, similar
 from listing_lake.plans import jobs
 from listing_lake.schemas import RECORD_COLUMNS
-from listing_lake.session import ensure_conf, new_work_dir
+from listing_lake.session import cut_lineage, ensure_conf, new_work_dir
 from listing_lake.sources import files, tables
 
 
@@ -86,7 +86,8 @@ def pagination_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crawl_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _pages(spark, tables_dir)
-    parsed = pages.parsed_pages(raw)
+    # Cut-off and ingest both read the parsed pages: parse once.
+    parsed = cut_lineage(pages.parsed_pages(raw))
     cut = pages.crawl_cutoff(pages.page_stats(parsed))
     return pages.crawl_health(raw, cut, records.ingest(parsed))
 

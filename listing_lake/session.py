@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # JSON embedded in pages may repeat a key; the last one wins, as in most parsers.
 REQUIRED_CONF = {"spark.sql.variant.allowDuplicateKeys": "true"}
@@ -55,3 +55,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise a frame that several branches read, so its inputs run once.
+
+    Uses a reliable checkpoint in the shared folder (it survives lost
+    executors). Used on small derived rows whose inputs are costly to compute
+    again, such as anything downstream of page parsing.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
