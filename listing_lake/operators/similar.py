@@ -89,7 +89,7 @@ def repost_links(silver: DataFrame, near: DataFrame) -> DataFrame:
     return star_links.unionByName(pair_links).distinct()
 
 
-def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node of the node's component."""
     spark = links.sparkSession
     shared_dir(spark)  # makes sure a checkpoint folder is set
@@ -98,7 +98,7 @@ def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
     labels = edges.groupBy(F.col("src").alias("node")).agg(
         F.least(F.min("dst"), F.first("src")).alias("label")
     ).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         # Each node takes the smallest label among itself and its neighbours ...
         via = edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst")
         cand = via.groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nl"))
@@ -114,7 +114,6 @@ def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = jump.select("node", "label")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def repost_clusters(silver: DataFrame, threshold: float = 0.8) -> DataFrame:
