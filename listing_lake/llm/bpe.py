@@ -47,7 +47,7 @@ def vocabulary_path(path: str | None) -> str:
 def encode_text(text: str, bpe: tiktoken.Encoding) -> list[int]:
     if len(text) < 10_000 or not LONG_GAP.search(text):
         return bpe.encode_ordinary(text)
-    return [i for piece in regex.findall(SPLIT, text) for i in bpe.encode_single_piece(piece)]
+    return [i for piece in regex.findall(SPLIT, text) for i in bpe._encode_single_piece(piece)]
 
 
 def boundaries(text: str, start: int) -> tuple[list[int], list[int]]:

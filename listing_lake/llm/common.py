@@ -9,8 +9,8 @@ from listing_lake.sources.tables import table_path
 
 #: Arrow batches handed to Python workers stay small, since one text may be megabytes long.
 BATCH_CONF = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "200",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 
 #: A side is broadcast only when its rows, counted first, take no more than this many bytes.

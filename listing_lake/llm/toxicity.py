@@ -12,6 +12,7 @@ cover compounds that no labelled text holds.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,13 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from listing_lake.llm.common import broadcast_if_small, read_table, small_batches
+from listing_lake.session import cut_lineage
 
 #: The model is fitted on at most this many labelled rows, chosen by a hash of their ids.
 TRAINING_ROWS = 20_000
 #: Features with the strongest link to the labels; the model has no others.
 FEATURES = 1_000
 STEM = 4
-BUCKETS = 1 << 22
 #: Texts of this expected grade or more are rejected.
 REJECTED_FROM = 0.5
 
@@ -35,22 +36,10 @@ WORD = re.compile(r"[^\W\d_]+")
 
 
 def features(text: str | None) -> np.ndarray:
+    """Hashes of the distinct words and word beginnings."""
     words = set(WORD.findall((text or "").lower()))
     terms = words | {f"{word[:STEM]}*" for word in words if len(word) > STEM}
-    return np.unique(np.fromiter((xxhash.xxh3_64_intdigest(t) % BUCKETS for t in terms), np.int32, len(terms)))
-
-
-def choose_features(rows: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that differ most between toxic and other rows, and which of them are typical of toxic rows."""
-    n = np.array([(~toxic).sum(), toxic.sum()])
-    counts = np.stack([
-        np.bincount(np.concatenate([r for r, t in zip(rows, toxic) if t == side]), minlength=BUCKETS) for side in (False, True)
-    ])
-    share = counts.sum(axis=0) / n.sum()
-    spread = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n).sum())
-    z = np.where(counts.sum(axis=0) >= 3, (counts[1] / n[1] - counts[0] / n[0]) / spread, 0)
-    chosen = np.argsort(-np.abs(z), kind="stable")[:FEATURES]
-    return chosen, z[chosen] > 5
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, terms), np.uint64, len(terms)).view(np.int64)
 
 
 def fit_thresholds(x: np.ndarray, grade: np.ndarray, steps: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
@@ -76,57 +65,80 @@ def fit_thresholds(x: np.ndarray, grade: np.ndarray, steps: int = 300, penalty:
     return p[:n_features], p[n_features] + np.concatenate([[0], np.cumsum(np.exp(p[n_features + 1 :]))])
 
 
-def fit(rows: pd.DataFrame) -> pd.DataFrame:
-    """(feature, value) of the model; thresholds have the features -1 and -2. Without both kinds of label it is empty."""
-    toxic = rows["toxic"].to_numpy() == 1
-    found = [features(text) for text in rows["text"]]
-    if toxic.all() or not toxic.any() or not sum(map(len, found)):
-        return pd.DataFrame({"feature": [], "value": []})
-    chosen, typical = choose_features(found, toxic)
-    x = np.zeros((len(rows), len(chosen)), np.float32)
-    column = np.full(BUCKETS, -1)
-    column[chosen] = np.arange(len(chosen))
-    for row, ids in zip(x, found):
-        row[column[ids][column[ids] >= 0]] = 1
-    n_typical = x[:, typical].sum(axis=1)
-    grade = np.where(toxic, 1 + (n_typical > np.median(n_typical[toxic])), 0)
-    weights, thresholds = fit_thresholds(x, grade)
-    return pd.DataFrame({"feature": [*chosen, *(-1 - np.arange(len(thresholds)))], "value": [*weights, *thresholds]})
-
-
-def train(docs: DataFrame, labels: DataFrame) -> dict[int, float]:
-    """The model's values by feature, fitted in one task on up to TRAINING_ROWS labelled rows.
-
-    Rows without a label or text don't count.
-    """
+def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(toxic, features) of up to TRAINING_ROWS documents with a label and a text."""
     chosen = (
         labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(TRAINING_ROWS)
     )
     rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(broadcast_if_small(chosen, 16), "doc_id")
-    together = small_batches(rows).select("toxic", "text", F.lit(0).alias("model")).groupBy("model")
-    model = together.applyInPandas(fit, "feature int, value double")
-    return {row.feature: row.value for row in model.collect()}
+
+    def read(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"toxic": frame["toxic"] == 1, "features": [features(text) for text in frame["text"]]})
+
+    return small_batches(rows).select("toxic", "text").mapInPandas(read, "toxic boolean, features array<long>")
 
 
-def severity(text: F.Column, model: dict[int, float]) -> F.Column:
+def choose_features(rows: DataFrame) -> dict[int, bool]:
+    """The FEATURES that tell toxic rows best from others, and which of them are typical of toxic rows."""
+    n = rows.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")).first()
+    if not n.toxic or not n.clean:
+        return {}
+    counts = rows.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
+    )
+    share = (F.col("toxic") + F.col("clean")) / (n.toxic + n.clean)
+    spread = F.sqrt(F.greatest(share * (1 - share), F.lit(1e-9)) * (1 / n.toxic + 1 / n.clean))
+    z = (F.col("toxic") / n.toxic - F.col("clean") / n.clean) / spread
+    best = counts.where("toxic + clean >= 3").select("feature", z.alias("z")).orderBy(F.abs("z").desc(), "feature").limit(FEATURES)
+    return {row.feature: row.z > 5 for row in best.collect()}
+
+
+def train(docs: DataFrame, labels: DataFrame) -> tuple[dict[int, float], list[float]]:
+    """The weights of the chosen features and the thresholds; none without both kinds of label.
+
+    Counts are made in Spark. The fit itself sees at most TRAINING_ROWS rows of the few chosen features.
+    """
+    rows = cut_lineage(training_rows(docs, labels))
+    typical = choose_features(rows)
+    if not typical:
+        return {}, []
+    column = {feature: k for k, feature in enumerate(typical)}
+
+    def fit(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [
+            (toxic, [column[f] for f in column.keys() & found.tolist()])
+            for frame in frames for toxic, found in zip(frame["toxic"], frame["features"])
+        ]
+        x = np.zeros((len(held), len(column)), np.float32)
+        for row, (_, columns) in zip(x, held):
+            row[columns] = 1
+        toxic = np.array([t for t, _ in held])
+        n_typical = x[:, list(typical.values())].sum(axis=1)
+        grade = np.where(toxic, 1 + (n_typical > np.median(n_typical[toxic])), 0)
+        weights, thresholds = fit_thresholds(x, grade)
+        yield pd.DataFrame({"weights": [weights], "thresholds": [thresholds]})
+
+    model = rows.coalesce(1).mapInPandas(fit, "weights array<double>, thresholds array<double>").first()
+    return dict(zip(column, model.weights)), model.thresholds
+
+
+def severity(text: F.Column, weights: dict[int, float], thresholds: list[float]) -> F.Column:
     """The expected grade of a text: the sum of its chances to pass each threshold. A null or empty text has 0."""
-    thresholds = np.array([value for feature, value in sorted(model.items(), reverse=True) if feature < 0])
-    weights = {feature: value for feature, value in model.items() if feature >= 0}
 
     def expected(value: str | None) -> float:
         if not value or not weights:
             return 0.0
         score = sum(weights[f] for f in weights.keys() & features(value).tolist())
-        return float((1 / (1 + np.exp(np.clip(thresholds - score, -30, 30)))).sum())
+        return float((1 / (1 + np.exp(np.clip(np.array(thresholds) - score, -30, 30)))).sum())
 
-    return F.pandas_udf(lambda texts: texts.map(expected, na_action=None).astype(float), DoubleType())(text)
+    return F.pandas_udf(lambda texts: texts.map(expected).astype(float), DoubleType())(text)
 
 
 def grade_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``severity``, in place of any column of that name. All rows stay, repeated ones too."""
-    model = train(docs, labels)
-    return small_batches(docs).withColumn("severity", severity(F.col("text"), model))
+    return small_batches(docs).withColumn("severity", severity(F.col("text"), *train(docs, labels)))
 
 
 def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
