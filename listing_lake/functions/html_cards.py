@@ -181,27 +181,29 @@ def _flatten_card(article):
     spans = {}  # id(element) -> [start, len], 1-based start
     anchors = []
 
-    def walk(element):
-        start = len(nodes) + 1
+    def enter(element):
+        """What is left to visit: the element, its first node, its anchor and its children."""
+        anchor = None
         if element.tag == "a" and "href" in element.attrs:
-            anchor_at = len(anchors)
-            anchors.append([element.attrs["href"], None, start])
-        else:
-            anchor_at = None
-        if element.tag not in RAW_TEXT_ELEMENTS:
-            for child in element.children:
-                if isinstance(child, _Text):
-                    text = child.text.strip()
-                    if text:
-                        nodes.append((text, element))
-                else:
-                    walk(child)
-        spans[id(element)] = (start, len(nodes) + 1 - start)
-        if anchor_at is not None:
-            a_start = anchors[anchor_at][2]
-            anchors[anchor_at][1] = "".join(t for t, _ in nodes[a_start - 1:])
-
-    walk(article)
+            anchor = [element.attrs["href"], None]
+            anchors.append(anchor)
+        children = [] if element.tag in RAW_TEXT_ELEMENTS else element.children
+        return element, len(nodes) + 1, anchor, iter(children)
+
+    # Unclosed tags nest as deep as a page is long, so the open elements are kept in a list.
+    opened = [enter(article)]
+    while opened:
+        element, start, anchor, children = opened[-1]
+        child = next(children, None)
+        if child is None:
+            opened.pop()
+            spans[id(element)] = (start, len(nodes) + 1 - start)
+            if anchor is not None:
+                anchor[1] = "".join(t for t, _ in nodes[start - 1:])
+        elif not isinstance(child, _Text):
+            opened.append(enter(child))
+        elif text := child.text.strip():
+            nodes.append((text, element))
 
     def span_of(element):
         if element is None:
@@ -232,7 +234,7 @@ def _flatten_card(article):
         )
     return {
         "nodes": out_nodes,
-        "anchors": [{"href": href, "text": text} for href, text, _ in anchors],
+        "anchors": [{"href": href, "text": text} for href, text in anchors],
     }
 
 

@@ -24,7 +24,7 @@ _MARKUP_TOKENS = (
     r"|<style(?=[\s/>])[^>]*>.*?(?:</\s*style\s*>|\z)"
 )
 _SCRIPT_BODY = r"(?is)^<script[^>]*>(.*?)(?:</\s*script\s*>)?$"
-_NEXT_DATA_TAG = r"""(?is)^<script\b[^>]*\sid\s*=\s*(?:"__NEXT_DATA__"|'__NEXT_DATA__'|__NEXT_DATA__(?=[\s/>]))"""
+_NEXT_DATA_TAG = r"""(?is)^<script\b[^>]*\sid\s*=\s*(?-i:"__NEXT_DATA__"|'__NEXT_DATA__'|__NEXT_DATA__(?=[\s/>]))"""
 _LD_JSON_TAG = r"""(?is)^<script\b[^>]*\stype\s*=\s*(?:"application/ld\+json"|'application/ld\+json'|application/ld\+json(?=[\s/>]))"""
 
 
@@ -69,10 +69,10 @@ def search_rooms_lookup(next_data: Column, profile: SiteProfile = DEFAULT_PROFIL
             F.concat(
                 F.lit(profile.offer_prefix), _vstring(F.try_variant_get(item, "$.slug", "variant"))
             ).alias("url"),
+            (-i).alias("neg_pos"),
             F.try_element_at(enum, _vstring(F.try_variant_get(item, "$.roomsNumber", "variant"))).alias(
                 "rooms"
             ),
-            (-i).alias("neg_pos"),
         ),
     )
     valid = F.filter(
@@ -94,7 +94,7 @@ def _digit_value(v: Column) -> Column:
     """
     t = _vtype(v)
     s = F.try_variant_get(v, "$", "string")
-    is_digits = s.rlike(r"(?U)^\d+$")
+    is_digits = s.rlike(r"(?U)^\d+\z")
     accepted = (t == "STRING") | (t.isin(*INTEGER_TYPES) & (s != "0"))
     return F.when(t.isin("STRING", *INTEGER_TYPES) & is_digits & accepted, s)
 

@@ -14,7 +14,6 @@ from listing_lake.functions.html_cards import page_parse
 from listing_lake.functions.json_rules import fetch_state, is_ok, search_rooms_lookup
 from listing_lake.functions.text_rules import card_text
 from listing_lake.profile import DEFAULT_PROFILE, SiteProfile
-from listing_lake.sources.tables import spread_for_parsing
 
 PAGE_KEY = ["run_id", "crawl_id", "page_no"]
 CRAWL_KEY = ["run_id", "crawl_id"]
@@ -58,7 +57,7 @@ def ok_pages(pages: DataFrame) -> DataFrame:
 
 def parsed_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Ok pages parsed once: key, fetched_at, cards, script bodies and room lookup."""
-    ok = spread_for_parsing(ok_pages(pages))
+    ok = ok_pages(pages)
     parsed = ok.select(*PAGE_KEY, "fetched_at", page_parse(F.col("html")).alias("p"))
     return parsed.select(
         *PAGE_KEY,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from listing_lake.operators import bronze, pages, records, repair as rep, silver as sil
 from listing_lake.profile import DEFAULT_PROFILE, SiteProfile
 from listing_lake.schemas import RECORD_COLUMNS
+from listing_lake.session import cut_lineage
 from listing_lake.sources import files
 
 
@@ -107,14 +108,11 @@ def upsert_job(
     else:
         base = bronze.stored_rows(current)
     batch = bronze.batch_rows(ingest_batch(search_pages, profile))
-    batch_path = f"{layout.root.rstrip('/')}/_batches/{store.latest() or 0}"
-    # The batch is written once: the upsert, its rejects and its counts all read
-    # it back instead of parsing the pages again.
-    batch.write.mode("overwrite").parquet(batch_path)
-    batch = spark.read.parquet(batch_path)
-    if batch.isEmpty():
-        return JobResult(table=base, version=store.latest())
+    # The upsert, its rejects and its counts read the same rows, so pages are parsed once.
+    batch = cut_lineage(batch)
     empty = spark.createDataFrame([], batch.schema)
+    if batch.isEmpty():
+        return JobResult(table=empty if base is None else base, version=store.latest())
     base_rows = base if base is not None else empty
     _write_rejects(bronze.upsert_rejects(base_rows, batch), layout, f"upsert/v={(store.latest() or 0) + 1}")
     counts = _write_stats(bronze.load_stats(base_rows, batch), layout, f"load/v={(store.latest() or 0) + 1}")

@@ -273,8 +273,7 @@ def price_trend_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored = bronze.normalize_missing(_snapshot(spark, tables_dir))
-    return sightings.listing_lifecycle(_ingested(spark, tables_dir), stored)
+    return sightings.listing_lifecycle(_ingested(spark, tables_dir), _snapshot(spark, tables_dir))
 
 
 def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

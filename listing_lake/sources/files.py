@@ -227,8 +227,13 @@ class SnapshotStore:
         return None if v is None else self.batch_of(v)
 
     def write(self, table: DataFrame, batch_id: int | None = None) -> int:
-        """Write ``table`` as the next version and return its number."""
-        version = (self.latest() or 0) + 1
+        """Write ``table`` as the next version and return its number.
+
+        The number is above that of every folder there, so files of an
+        interrupted write never become part of a version.
+        """
+        names = [name[2:] for name in list_dirs(self.spark, self.root) if name.startswith("v=")]
+        version = max([0, *(int(name) for name in names if name.isdigit())]) + 1
         target = self.path(version)
         if batch_id is not None:
             # The marker goes in first; _SUCCESS (written last by the commit

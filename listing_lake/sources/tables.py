@@ -57,20 +57,3 @@ def detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_declared(spark, table_path(tables_dir, "listing_snapshot"), schemas.LISTING_RECORD)
-
-
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread a page table read in fewer splits than the cluster has cores.
-
-    Parsing page bodies is the costly step. A few big files (or files with
-    few row groups) arrive in few splits, which would leave most cores idle,
-    so such an input is dealt round-robin over all cores first. An input the
-    scan already splits widely, as any large one is, is returned unchanged:
-    its page bodies are never shuffled. Streams are returned unchanged too.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -190,12 +190,12 @@ def stream_new_listings(
 ) -> DataFrame:
     """First sighting of every url the stored table never held, kept current as crawls stream in."""
     known = bronze.normalize_missing(stored.select("url")).where(F.col("url").isNotNull()).distinct()
-    first = F.min(F.struct(sig.arrival().alias("a"), "title", "price"))
 
     def merge(s, current, batch_id):
-        fresh = s.select("url", *ARRIVAL_COLUMNS, F.col("title").alias("title"), F.col("raw_price").alias("price"))
+        texts = [F.coalesce(c, F.lit("N/A")) for c in ("title", "raw_price")]
+        fresh = s.select("url", *ARRIVAL_COLUMNS, texts[0].alias("title"), texts[1].alias("price"))
         fresh = fresh.join(known, "url", "left_anti")
-        # title and price are the texts ingest gives ('N/A' kept).
+        # title and price are the texts ingest gives, where a missing one is 'N/A'.
         if current is not None:
             fresh = fresh.unionByName(current.join(fresh.select("url").distinct(), "url", "left_semi"))
         best = fresh.groupBy("url").agg(
@@ -205,7 +205,6 @@ def stream_new_listings(
             return best
         return current.join(best.select("url"), "url", "left_anti").unionByName(best)
 
-    del first
     store = SnapshotStore(spark, f"{root}/new_listings")
     _run(page_stream(spark, pages_folder, files_per_trigger).writeStream.foreachBatch(
         _foreach_versioned(store, _sighting_step(root, profile, merge))), f"{root}/_checkpoint")
