@@ -14,17 +14,6 @@ from pyspark.sql import functions as F
 
 from listing_lake.profile import DEFAULT_PROFILE, SiteProfile
 
-# Room-count text patterns, tried in this priority order on a text whose '-'
-# were replaced by spaces. The first three copy the digits into "<n> camere",
-# the studio words give "1 camera".
-ROOMS_LABEL_VALUE = r"num[aă]r(?:ul)?\s+de\s+camere\s*:?\s*(\d+)"
-ROOMS_WORD = r"(\d+)[-\s]*cam[ae]r[eaă]?"
-ROOMS_ABBREV = r"(\d+)[-\s]*cam[.\s]"
-STUDIO_WORD = r"gars[io]{1,2}ner[aă]"
-
-# The room-count label of a card ("Numărul de camere").
-ROOMS_LABEL = r"num[aă]r(?:ul)?\s+de\s+camere"
-
 # Room-count enum words of the embedded JSON and their values.
 ROOMS_ENUM = {
     "ONE": 1, "TWO": 2, "THREE": 3, "FOUR": 4, "FIVE": 5,
@@ -61,7 +50,7 @@ def rooms_from_enum(word: Column) -> Column:
 
 
 def rooms_from_text(text: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
-    """Room count text from free text, by the four patterns in priority order.
+    """Room count text from free text, by the profile's patterns in priority order, then its studio words.
 
     '-' becomes a space first. The digits are copied, so "03" stays "03".
     """
@@ -72,9 +61,7 @@ def rooms_from_text(text: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Col
         return F.concat(found, F.lit(" camere"))
 
     return F.coalesce(
-        digits(ROOMS_LABEL_VALUE),
-        digits(ROOMS_WORD),
-        digits(ROOMS_ABBREV),
+        *map(digits, profile.rooms_patterns),
         F.when(t.rlike(ci(profile.studio_pattern)), F.lit("1 camera")),
     )
 
@@ -131,9 +118,9 @@ def location_text(nodes: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Colu
     return F.btrim(F.regexp_replace(raw, ci(profile.city_pattern), ""), F.lit(" ,-"))
 
 
-def rooms_from_label(nodes: Column) -> Column:
+def rooms_from_label(nodes: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
     """Digits next to the first room-count label: parent's sibling, else grandparent's."""
-    node = _first(nodes, lambda n: n["text"].rlike(ci(ROOMS_LABEL)))
+    node = _first(nodes, lambda n: n["text"].rlike(ci(profile.rooms_label)))
     texts = nodes["text"]
     sibling = span_text(texts, node["s_start"], node["s_len"])
     uncle = span_text(texts, node["u_start"], node["u_len"])
@@ -175,12 +162,12 @@ def parse_amount(text: Column, unit: str) -> Column:
     return F.when(matched, number.try_cast("decimal(14,2)"))
 
 
-def price_eur(text: Column) -> Column:
-    return parse_amount(text, "€")
+def price_eur(text: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
+    return parse_amount(text, profile.currency_mark)
 
 
-def area_sqm(text: Column) -> Column:
-    return parse_amount(text, "m²")
+def area_sqm(text: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
+    return parse_amount(text, profile.area_mark)
 
 
 def rooms_number(text: Column) -> Column:
@@ -212,10 +199,8 @@ def _sql_digits(pattern: str) -> str:
 ROOMS_FROM_TEXT_SQL = f"""
 WITH t AS (SELECT DISTINCT title, replace(title, '-', ' ') AS s FROM listing_snapshot WHERE title IS NOT NULL)
 SELECT title, coalesce(
-  {_sql_digits(ROOMS_LABEL_VALUE)},
-  {_sql_digits(ROOMS_WORD)},
-  {_sql_digits(ROOMS_ABBREV)},
-  CASE WHEN regexp_matches(s, '(?i){re2_pattern(STUDIO_WORD)}') THEN '1 camera' END
+  {", ".join(map(_sql_digits, DEFAULT_PROFILE.rooms_patterns))},
+  CASE WHEN regexp_matches(s, '(?i){re2_pattern(DEFAULT_PROFILE.studio_pattern)}') THEN '1 camera' END
 ) AS rooms
 FROM t
 """

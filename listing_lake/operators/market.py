@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.operators.silver import SILVER_TABLE_SQL
 from listing_lake.operators.sightings import price_per_sqm
+from listing_lake.session import cut_lineage
 
 
 def price_per_sqm_by_location(silver: DataFrame) -> DataFrame:
@@ -65,8 +66,9 @@ def exact_quantiles(rows: DataFrame, group: str, value: str, probs: list[float])
         F.spark_partition_id().alias("pid"),
         F.monotonically_increasing_id().alias("mid"),
     )
-    # monotonically_increasing_id = (partition << 33) + index within partition.
-    ordered = ordered.withColumn("idx", F.col("mid") - F.shiftleft(F.col("pid").cast("long"), 33))
+    # monotonically_increasing_id = (partition << 33) + index within partition. The ranks hold
+    # only for one and the same sort, so its rows are kept for all branches below.
+    ordered = cut_lineage(ordered.withColumn("idx", F.col("mid") - F.shiftleft(F.col("pid").cast("long"), 33)))
     blocks = ordered.groupBy("pid", "g").agg(F.count(F.lit(1)).alias("n"), F.min("idx").alias("first_idx"))
     w = Window.partitionBy("g").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(

@@ -153,6 +153,21 @@ def pagination_cutoff(pages: DataFrame, cutoff: DataFrame) -> DataFrame:
     )
 
 
+def page_retry_queue(pages: DataFrame, cutoff: DataFrame) -> DataFrame:
+    """Failed pages before the end of their crawl that no later request of the same run has captured.
+
+    pages   the raw captured pages
+    cutoff  ``crawl_cutoff`` over the parsed pages (for the stop page)
+    """
+    ok = is_ok(F.col("status"))
+    failed = pages.where(~ok).select(*PAGE_KEY, "url", "fetched_at", "status").dropDuplicates(PAGE_KEY)
+    stops = cutoff.groupBy(*CRAWL_KEY).agg(F.min("stop_page").alias("stop_page"))
+    captured = pages.where(ok).groupBy("run_id", "url").agg(F.max("fetched_at").alias("captured_at"))
+    lost = failed.join(stops, CRAWL_KEY, "left").where("stop_page IS NULL OR page_no < stop_page")
+    waiting = lost.join(captured, ["run_id", "url"], "left").where("captured_at IS NULL OR captured_at <= fetched_at")
+    return waiting.select(*PAGE_KEY, "url", "fetched_at", "status")
+
+
 def crawl_health(pages: DataFrame, cutoff: DataFrame, ingested: DataFrame) -> DataFrame:
     """Per crawl: pages by fetch state, stop page, cards kept, distinct urls, capture span.
 

@@ -29,7 +29,7 @@ def card_record(card: Column, lookup: Column, scraped_at: Column, profile: SiteP
         from_lookup,
         R.rooms_from_text(title, profile),
         R.rooms_from_text(url, profile),
-        R.rooms_from_label(nodes),
+        R.rooms_from_label(nodes, profile),
         R.rooms_from_text(R.card_text(nodes), profile),
     ]
     source = F.coalesce(

@@ -16,6 +16,8 @@ a shuffle.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ FIXED = "fixed"
 EXPIRED = "expired"
 FAILED = "failed"
 GONE_STATUS = 410
+DAY_MICROS = 86_400_000_000
 
 
 def detail_rooms(detail: DataFrame) -> DataFrame:
@@ -65,9 +68,17 @@ def detail_outcome(detail: DataFrame) -> DataFrame:
     """One row per distinct (url, fetched_at): status, outcome, rooms and its source.
 
     Rows equal in (url, fetched_at) are equal whole, so repeats are removed
-    after classification, on rows without HTML.
+    after classification, on rows without HTML. Only successful responses are parsed.
     """
-    return classify(detail_rooms(detail)).dropDuplicates(["url", "fetched_at"])
+    useful = detail.withColumn("html", F.when(J.is_ok(F.col("status")), F.col("html")))
+    return classify(detail_rooms(useful)).dropDuplicates(["url", "fetched_at"])
+
+
+def gone_or_not(detail: DataFrame) -> DataFrame:
+    """``detail_outcome`` rows that only tell expired responses from others, read without any page body."""
+    none = F.lit(None).cast("string")
+    status_only = detail.select("url", "fetched_at", "status", none.alias("next_data_rooms"), none.alias("json_ld_rooms"))
+    return classify(status_only).dropDuplicates(["url", "fetched_at"])
 
 
 def latest_response(outcomes: DataFrame) -> DataFrame:
@@ -119,8 +130,8 @@ def missing_rooms(table: DataFrame) -> DataFrame:
 def candidate_latest(table: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Latest response of each distinct usable candidate url (only those urls)."""
     urls = missing_rooms(table).where(has_usable_url()).select("url").distinct()
-    relevant = outcomes.join(urls, "url", "left_semi")
-    return latest_response(relevant)
+    # Reduced to a row per url first: one url may hold a large share of all responses.
+    return latest_response(outcomes).join(urls, "url", "left_semi")
 
 
 def _candidates_with_fate(table: DataFrame, latest: DataFrame) -> DataFrame:
@@ -220,6 +231,16 @@ def detail_fetch_queue(table: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def backlog_age(queue: DataFrame, outcomes: DataFrame, as_of: datetime | None) -> DataFrame:
+    """Per queued url: its first failed response and the days from then to ``as_of``.
+
+    Both are NULL for a url that was never fetched.
+    """
+    first = outcomes.where(F.col("outcome") == FAILED).groupBy("url").agg(F.min("fetched_at").alias("first_failed_at"))
+    waited = F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("first_failed_at")
+    return queue.select("url").join(first, "url", "left").withColumn("waiting_days", waited / DAY_MICROS)
+
+
 def detail_source_agreement(detail: DataFrame) -> DataFrame:
     """Ok responses where both embedded sources give rooms: both values and whether they agree."""
     ok = detail.where(J.is_ok(F.col("status")))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_lake.functions import text_rules as R
+from listing_lake.profile import DEFAULT_PROFILE, SiteProfile
 from listing_lake.schemas import ARRIVAL_COLUMNS
 from listing_lake.session import cut_lineage
 
@@ -25,8 +26,8 @@ def arrival() -> F.Column:
     return F.struct(*[F.col(c) for c in ARRIVAL_COLUMNS])
 
 
-def sightings(ingested: DataFrame) -> DataFrame:
-    """Ingest rows with a url, typed by the Silver rules ('N/A' is NULL)."""
+def sightings(ingested: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Ingest rows with a url, typed by the Silver rules in the site's units ('N/A' is NULL)."""
     rows = ingested.where(F.col("url") != MISSING)
     return rows.select(
         *ARRIVAL_COLUMNS,
@@ -34,8 +35,8 @@ def sightings(ingested: DataFrame) -> DataFrame:
         R.normalize_missing(F.col("title")).alias("title"),
         "scraped_at",
         R.read_utc(F.col("scraped_at")).alias("seen_at"),
-        R.price_eur(F.col("price")).alias("price_eur"),
-        R.area_sqm(F.col("area")).alias("area_sqm"),
+        R.price_eur(F.col("price"), profile).alias("price_eur"),
+        R.area_sqm(F.col("area"), profile).alias("area_sqm"),
         R.rooms_number(F.col("rooms")).alias("rooms"),
         *[R.normalize_missing(F.col(c)).alias(f"raw_{c}") for c in ["price", "area", "rooms", "location"]],
     )

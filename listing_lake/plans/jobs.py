@@ -10,8 +10,10 @@ what was written, so callers see exactly the stored data.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listing_lake.operators import bronze, pages, records, repair as rep, silver as sil
 from listing_lake.profile import DEFAULT_PROFILE, SiteProfile
@@ -172,3 +174,30 @@ def end_to_end_refresh(
     result.counts = {"load": loaded.counts, "repair": repaired.counts}
     return result
 
+
+
+def read_gold(store: files.SnapshotStore) -> DataFrame | None:
+    """The Gold table: for each run the rows of the last version that holds it."""
+    versions = store.versions()
+    if not versions:
+        return None
+    parts = [store.read(v).withColumn("version", F.lit(v)) for v in versions]
+    every = reduce(DataFrame.unionByName, parts)
+    latest = every.groupBy("run_id").agg(F.max("version").alias("version"))
+    return every.join(latest, ["run_id", "version"]).drop("version").withColumn("run_id", F.col("run_id").cast("long"))
+
+
+def gold_job(gold: DataFrame, root: str) -> DataFrame:
+    """Write the runs whose rows differ from the stored ones as a new version below ``root``; return the whole table.
+
+    A version is partitioned by run and holds only changed runs.
+    """
+    spark, store = gold.sparkSession, files.SnapshotStore(gold.sparkSession, root)
+    rows, stored = cut_lineage(gold), read_gold(store)
+    if stored is not None:
+        stored = stored.select(*rows.columns)
+        changed = rows.exceptAll(stored).select("run_id").union(stored.exceptAll(rows).select("run_id")).distinct()
+        rows = rows.join(changed, "run_id", "left_semi")
+    if stored is None or not rows.isEmpty():
+        store.write(rows.repartition("run_id"), partition_by=["run_id"])
+    return read_gold(store).select(*gold.columns)

@@ -9,12 +9,15 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.functions import text_rules as R
-from listing_lake.operators import bronze, fields, market, models, pages, records, repair, sightings, silver, similar
+from listing_lake.operators import bronze, fields, market, models, pages, records, repair, sightings, silver, similar, trends
 from listing_lake.plans import jobs
+from listing_lake.profile import DEFAULT_PROFILE, PARTNER_PROFILE, SiteProfile
 from listing_lake.schemas import RECORD_COLUMNS
 from listing_lake.session import cut_lineage, ensure_conf, new_work_dir
 from listing_lake.sources import files, tables
@@ -51,6 +54,14 @@ def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair.detail_outcome(_details(spark, tables_dir))
 
 
+def _gone_or_not(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repair.gone_or_not(_details(spark, tables_dir))
+
+
+def _sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sightings.sightings(_ingested(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- search pages
 
 
@@ -84,6 +95,11 @@ def pagination_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.pagination_cutoff(raw, cut)
 
 
+def page_retry_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _pages(spark, tables_dir)
+    return pages.page_retry_queue(raw, pages.crawl_cutoff(pages.page_stats(pages.parsed_pages(raw))))
+
+
 def crawl_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _pages(spark, tables_dir)
     # Cut-off and ingest both read the parsed pages: parse once.
@@ -96,6 +112,13 @@ def ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingested(spark, tables_dir)
 
 
+def ingest_second_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same ingest over the second site's pages, told apart by its profile alone."""
+    ensure_conf(spark)
+    parsed = pages.parsed_pages(tables.partner_pages(spark, tables_dir), PARTNER_PROFILE)
+    return records.ingest(parsed, PARTNER_PROFILE)
+
+
 def card_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.card_records(_parsed(spark, tables_dir))
 
@@ -213,13 +236,20 @@ def repair_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expired_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repair.expired_listings(_snapshot(spark, tables_dir), _outcomes(spark, tables_dir))
+    return repair.expired_listings(_snapshot(spark, tables_dir), _gone_or_not(spark, tables_dir))
 
 
 def detail_fetch_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair.detail_fetch_queue(_snapshot(spark, tables_dir), _outcomes(spark, tables_dir))
 
 
+def detail_refetch_backlog_age(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """``as_of`` defaults to the latest fetch of any detail page."""
+    outcomes = cut_lineage(_outcomes(spark, tables_dir))
+    as_of = as_of or outcomes.agg(F.max("fetched_at")).first()[0]
+    return repair.backlog_age(repair.detail_fetch_queue(_snapshot(spark, tables_dir), outcomes), outcomes, as_of)
+
+
 def detail_source_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair.detail_source_agreement(_details(spark, tables_dir))
 
@@ -245,7 +275,7 @@ def unparsed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def active_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.active_listings(_silver(spark, tables_dir), repair.latest_response(_outcomes(spark, tables_dir)))
+    return market.active_listings(_silver(spark, tables_dir), repair.latest_response(_gone_or_not(spark, tables_dir)))
 
 
 def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,6 +363,51 @@ def rooms_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.rooms_classifier(_snapshot(spark, tables_dir), _ingested(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- the market over the runs
+
+
+def days_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.days_on_market(_sightings(spark, tables_dir))
+
+
+def price_per_sqm_trend_by_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.price_per_sqm_trend(_sightings(spark, tables_dir))
+
+
+def gold_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build Gold, store its changed runs and publish the whole table."""
+    root = new_work_dir(spark, "gold")
+    runs = _pages(spark, tables_dir).select("run_id")
+    table = jobs.gold_job(trends.gold(_sightings(spark, tables_dir), runs), f"{root}/table")
+    return spark.read.parquet(files.publish_frame(table, f"{root}/published", "market", "gold"))
+
+
+def price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    second = sightings.sightings(ingest_second_site(spark, tables_dir), PARTNER_PROFILE)
+    return trends.price_index(_sightings(spark, tables_dir).unionByName(second))
+
+
+def returned_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.returned_listings(_sightings(spark, tables_dir), _details(spark, tables_dir))
+
+
+def parser_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.parser_drift(_ingested(spark, tables_dir).unionByName(ingest_second_site(spark, tables_dir)))
+
+
+def cross_site_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    def offers(ingested: DataFrame, profile: SiteProfile) -> DataFrame:
+        rows = bronze.keep_last(bronze.batch_rows(ingested))
+        return rows.select(
+            "url", "location", R.rooms_number(F.col("rooms")).alias("rooms"),
+            R.price_eur(F.col("price"), profile).alias("price_eur"), R.area_sqm(F.col("area"), profile).alias("area_sqm"),
+        )
+
+    return trends.cross_site_matches(
+        offers(_ingested(spark, tables_dir), DEFAULT_PROFILE), offers(ingest_second_site(spark, tables_dir), PARTNER_PROFILE)
+    )
+
+
 # ---------------------------------------------------------------- single field rules
 
 
@@ -397,7 +472,7 @@ def backfill_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_expired(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repair.repair(_snapshot(spark, tables_dir), _outcomes(spark, tables_dir), fill=False, drop=True)
+    return repair.repair(_snapshot(spark, tables_dir), _gone_or_not(spark, tables_dir), fill=False, drop=True)
 
 
 def union_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ version holding ``_SUCCESS``. One writer per table is assumed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -226,7 +228,7 @@ class SnapshotStore:
         v = self.latest()
         return None if v is None else self.batch_of(v)
 
-    def write(self, table: DataFrame, batch_id: int | None = None) -> int:
+    def write(self, table: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()) -> int:
         """Write ``table`` as the next version and return its number.
 
         The number is above that of every folder there, so files of an
@@ -241,7 +243,7 @@ class SnapshotStore:
             self.spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1).write.mode(
                 "overwrite"
             ).text(f"{target}/_batch")
-        table.write.mode("append" if batch_id is not None else "overwrite").parquet(target)
+        table.write.mode("append" if batch_id is not None else "overwrite").parquet(target, partitionBy=list(partition_by) or None)
         return version
 
 

@@ -51,6 +51,11 @@ def search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_declared(spark, table_path(tables_dir, "search_pages"), schemas.SEARCH_PAGES)
 
 
+def partner_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search-result pages of the second site, shaped like ``search_pages``."""
+    return read_declared(spark, table_path(tables_dir, "partner_pages"), schemas.SEARCH_PAGES)
+
+
 def detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_declared(spark, table_path(tables_dir, "detail_pages"), schemas.DETAIL_PAGES)
 
