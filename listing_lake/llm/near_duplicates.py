@@ -75,25 +75,33 @@ def sketches(docs: DataFrame) -> DataFrame:
     return small_batches(docs).select("doc_id", "text").mapInPandas(batches, schema)
 
 
-def table_keys(nodes: DataFrame) -> DataFrame:
-    """(key, node, n_shingles, centrality) for each table in which a node may meet another.
+def shared_values(nodes: DataFrame) -> DataFrame:
+    """(node, n_shingles, centrality, left, right): the band values on each side that a node has in common with others.
 
     A band value that only one node has can't bring it together with another, so
-    the pairs are formed from values that occur at least twice.
+    tables are formed from values that occur at least twice.
     """
     values = nodes.select("node", "n_shingles", F.posexplode("bands").alias("band", "value"))
     shared = values.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
     side = lambda test: F.filter("met", lambda v: test(v["band"] < BANDS))
-    met = (
+    return (
         values.join(shared, ["band", "value"])
         .groupBy("node", "n_shingles")
         .agg(F.collect_list(F.struct("band", "value")).alias("met"), F.sum("n").alias("centrality"))
+        .select("node", "n_shingles", "centrality", side(lambda left: left).alias("left"), side(lambda left: ~left).alias("right"))
+        .where("size(left) > 0 AND size(right) > 0")
     )
+
+
+def table_keys(met: DataFrame, every_table: bool) -> DataFrame:
+    """(key, node, n_shingles, centrality, component) for each table in which a node may meet another.
+
+    Without ``every_table`` only the tables that pair bands of equal rank.
+    """
     return (
-        met.select("node", "n_shingles", "centrality", F.explode(side(lambda left: left)).alias("left"),
-                   side(lambda left: ~left).alias("right"))
-        .select("node", "n_shingles", "centrality", "left", F.explode("right").alias("right"))
-        .select(F.xxhash64("left", "right").alias("key"), "node", "n_shingles", "centrality")
+        met.withColumn("left", F.explode("left"))
+        .withColumn("right", F.explode(F.filter("right", lambda r: F.lit(every_table) | (r["band"] == F.col("left.band") + BANDS))))
+        .select(F.xxhash64("left", "right").alias("key"), "node", "n_shingles", "centrality", "component")
     )
 
 
@@ -124,35 +132,46 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return sized.where(f"100L * both >= {SIMILARITY} * (n_a + n_b - both)").select("a", "b").distinct()
 
 
-def links_between(keys: DataFrame, sets: DataFrame) -> DataFrame:
+def compare_with_hubs(apart: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows under each key that are apart from its central node, with that node, and the links (a, b) found to it."""
+    most = F.struct("centrality", (-F.col("node")).alias("minus"), "n_shingles", "component")
+    hubs = (
+        apart.groupBy("key")
+        .agg(F.max(most).alias("hub"), F.min("component").alias("least"), F.max("component").alias("greatest"))
+        .where("least != greatest")
+        .selectExpr("key", "-hub.minus AS hub", "hub.n_shingles AS n_hub", "hub.component AS hub_component")
+    )
+    others = (apart["key"] == hubs["key"]) & (apart["component"] != hubs["hub_component"])
+    rest = cut_lineage(apart.join(hubs, others).drop(hubs["key"]))
+    pairs = rest.where(may_link("n_shingles", "n_hub")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    return rest, cut_lineage(confirmed(pairs.distinct(), sets))
+
+
+def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def linked_nodes(met: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, component) of all nodes that some link joins to another.
 
-    ``keys`` holds (key, node, n_shingles, centrality), and ``sets`` the full set of each node.
+    ``met`` holds the shared band values, and ``sets`` the full set of each node.
+    A few tables join most copies. In all tables together, only nodes that are
+    still apart from the central one of a key are compared.
     """
-    apart = keys.withColumn("component", F.col("node"))
-    links = components = None
-    while True:
-        most = F.struct("centrality", (-F.col("node")).alias("minus"), "n_shingles", "component")
-        hubs = (
-            apart.groupBy("key").agg(F.max(most).alias("hub"), F.count("*").alias("n")).where("n > 1")
-            .selectExpr("key", "-hub.minus AS hub", "hub.n_shingles AS n_hub", "hub.component AS hub_component")
-        )
-        rest = cut_lineage(apart.join(hubs, "key").where("node != hub"))
-        pairs = rest.where("component != hub_component").where(may_link("n_shingles", "n_hub"))
-        pairs = pairs.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-        found = cut_lineage(confirmed(pairs, sets))
-        if found.isEmpty():
-            return components if components is not None else keys.sparkSession.createDataFrame([], "node long, component long")
-        links = found if links is None else links.unionByName(found)
+    _, links = compare_with_hubs(cut_lineage(table_keys(met.withColumn("component", F.col("node")), False)), sets)
+    components = connected_components(links.toDF("src", "dst"))
+    rest, found = compare_with_hubs(cut_lineage(table_keys(with_components(met, components), True)), sets)
+    while not found.isEmpty():
+        links = links.unionByName(found)
         components = connected_components(links.toDF("src", "dst"))
-        hub_components = components.toDF("hub", "hub_component")
+        known = with_components(rest.drop("component", "hub_component", "n_hub"), components)
         apart = (
-            rest.drop("component", "hub_component", "n_hub", "n")
-            .join(components, "node", "left").join(hub_components, "hub", "left")
-            .withColumn("component", F.coalesce("component", "node"))
+            known.join(components.toDF("hub", "hub_component"), "hub", "left")
             .where("component != coalesce(hub_component, hub)")
             .select("key", "node", "n_shingles", "centrality", "component")
         )
+        rest, found = compare_with_hubs(apart, sets)
+    return components
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -167,9 +186,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         sketched.where("n_shingles > 0").groupBy("digest")
         .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
     )
-    keys = cut_lineage(table_keys(nodes))
-    sets = cut_lineage(shingle_sets(docs, nodes.join(keys.select("node").distinct(), "node")))
-    components = nodes.select("digest", "node").join(links_between(keys, sets), "node", "left")
+    met = cut_lineage(shared_values(nodes))
+    sets = cut_lineage(shingle_sets(docs, nodes.join(met.select("node"), "node")))
+    components = nodes.select("digest", "node").join(linked_nodes(met, sets), "node", "left")
     return sketched.join(components, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id")
     )
