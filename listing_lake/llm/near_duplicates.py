@@ -128,17 +128,24 @@ def links_between(keys: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, component) of all nodes that some link joins to another.
 
     ``keys`` holds (key, node, n_shingles, centrality), and ``sets`` the full set of each node.
+    A pair of copies often meets in dozens of tables. Of the keys under which the
+    same nodes stand, only one is looked at.
     """
     apart = keys.withColumn("component", F.col("node"))
     links = components = None
     while True:
         most = F.struct("centrality", (-F.col("node")).alias("minus"), "n_shingles", "component")
         hubs = (
-            apart.groupBy("key").agg(F.max(most).alias("hub"), F.count("*").alias("n")).where("n > 1")
+            apart.groupBy("key")
+            .agg(F.max(most).alias("hub"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"),
+                 F.min("component").alias("least"), F.max("component").alias("greatest"))
+            .where("least != greatest")
+            .dropDuplicates(["hub", "n", "members"])
             .selectExpr("key", "-hub.minus AS hub", "hub.n_shingles AS n_hub", "hub.component AS hub_component")
         )
-        rest = cut_lineage(apart.join(hubs, "key").where("node != hub"))
-        pairs = rest.where("component != hub_component").where(may_link("n_shingles", "n_hub"))
+        others = (apart["key"] == hubs["key"]) & (apart["component"] != hubs["hub_component"])
+        rest = cut_lineage(apart.join(hubs, others).drop(hubs["key"]))
+        pairs = rest.where(may_link("n_shingles", "n_hub"))
         pairs = pairs.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
         found = cut_lineage(confirmed(pairs, sets))
         if found.isEmpty():
@@ -147,7 +154,7 @@ def links_between(keys: DataFrame, sets: DataFrame) -> DataFrame:
         components = connected_components(links.toDF("src", "dst"))
         hub_components = components.toDF("hub", "hub_component")
         apart = (
-            rest.drop("component", "hub_component", "n_hub", "n")
+            rest.drop("component", "hub_component", "n_hub")
             .join(components, "node", "left").join(hub_components, "hub", "left")
             .withColumn("component", F.coalesce("component", "node"))
             .where("component != coalesce(hub_component, hub)")
