@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -18,17 +18,19 @@ from pyspark.sql import functions as F
 from listing_lake.functions import text_rules as R
 from listing_lake.operators.market import sector_of
 from listing_lake.operators.similar import title_tokens
+from listing_lake.session import cut_lineage
 
 CHEAP_BELOW = 0.85
 DEAR_ABOVE = 1.15
 
 
 def price_features(silver: DataFrame) -> DataFrame:
-    """Model inputs: log area, rooms, sector and location text (unknown -> own level)."""
+    """Model inputs: log area, rooms, sector and location text. What is unknown is a level of its own."""
     return silver.select(
         "listing_id", "url", "price_eur", "area_sqm", "rooms", "location",
         F.log(F.col("area_sqm").cast("double")).alias("log_area"),
-        F.col("rooms").cast("double").alias("rooms_d"),
+        F.coalesce(F.col("rooms").cast("double"), F.lit(0.0)).alias("rooms_d"),
+        F.col("rooms").isNull().cast("double").alias("no_rooms"),
         F.coalesce(sector_of(F.col("location")).cast("string"), F.lit("none")).alias("sector"),
         F.coalesce(F.col("location"), F.lit("none")).alias("loc"),
         F.log(F.col("price_eur").cast("double")).alias("log_price"),
@@ -45,16 +47,14 @@ def fair_price_pipeline() -> Pipeline:
     stages = [
         StringIndexer(inputCol="sector", outputCol="sector_i", handleInvalid="keep"),
         OneHotEncoder(inputCol="sector_i", outputCol="sector_v", handleInvalid="keep"),
-        VectorAssembler(inputCols=["log_area", "rooms_d", "sector_v"], outputCol="features"),
+        VectorAssembler(inputCols=["log_area", "rooms_d", "no_rooms", "sector_v"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="log_price", regParam=0.01, elasticNetParam=0.0),
     ]
     return Pipeline(stages=stages)
 
 
 def usable_for_price(features: DataFrame) -> DataFrame:
-    return features.where(
-        (F.col("price_eur") > 0) & (F.col("area_sqm") > 0) & F.col("rooms").isNotNull()
-    )
+    return features.where((F.col("price_eur") > 0) & (F.col("area_sqm") > 0))
 
 
 def fair_price_model(silver: DataFrame, train_fraction: float = 1.0, seed: int = 7):
@@ -128,14 +128,19 @@ def labelled_listings(stored: DataFrame, ingested: DataFrame) -> DataFrame:
 
 
 def rooms_classifier(stored: DataFrame, ingested: DataFrame) -> DataFrame:
-    """Predicted room count for every listing lacking one, with the model's confidence."""
-    feats = rooms_features(labelled_listings(stored, ingested))
-    known = feats.where(F.col("rooms").isNotNull()).withColumn("label", F.col("rooms").cast("double"))
-    model = rooms_pipeline().fit(known)
+    """Predicted room count for every listing lacking one, with the model's confidence.
+
+    The classes are the room counts that occur, so one absurd count adds one class.
+    """
+    feats = cut_lineage(rooms_features(labelled_listings(stored, ingested)))
+    known = feats.where(F.col("rooms").isNotNull())
+    classes = StringIndexer(inputCol="rooms", outputCol="label").fit(known)
+    model = rooms_pipeline().fit(classes.transform(known))
     unknown = feats.where(F.col("rooms").isNull())
-    scored = model.transform(unknown)
+    room_count = IndexToString(inputCol="prediction", outputCol="predicted_rooms", labels=classes.labels)
+    scored = room_count.transform(model.transform(unknown))
     return scored.select(
         "url", "title",
-        F.col("prediction").cast("int").alias("predicted_rooms"),
+        F.col("predicted_rooms").cast("int").alias("predicted_rooms"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )

@@ -74,19 +74,32 @@ def near_duplicate_listings(silver: DataFrame, threshold: float = 0.8) -> DataFr
     )
 
 
-def repost_links(silver: DataFrame, near: DataFrame) -> DataFrame:
-    """Undirected links (src, dst): near-duplicate pairs and same-attribute stars.
+def star_links(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Links (src, dst) from each listing to the smallest listing_id of equal, non-null ``key``.
 
-    Listings sharing price, area, rooms and location are linked to the
-    group's smallest listing_id, which connects the group with n-1 links
-    instead of all pairs.
+    They connect a group of n with n-1 links instead of all pairs.
     """
-    rows = silver.where(F.greatest(*[F.col(c).isNull() for c in REPOST_KEY]) == F.lit(False))
-    hubs = rows.groupBy(*REPOST_KEY).agg(F.min("listing_id").alias("hub"), F.count(F.lit(1)).alias("n"))
-    stars = rows.join(hubs.where(F.col("n") >= 2), REPOST_KEY).where(F.col("listing_id") != F.col("hub"))
-    star_links = stars.select(F.col("listing_id").alias("src"), F.col("hub").alias("dst"))
-    pair_links = near.select(F.col("listing_id_a").alias("src"), F.col("listing_id_b").alias("dst"))
-    return star_links.unionByName(pair_links).distinct()
+    rows = rows.dropna(subset=key)
+    hubs = rows.groupBy(*key).agg(F.min("listing_id").alias("hub"), F.count(F.lit(1)).alias("n"))
+    stars = rows.join(hubs.where(F.col("n") >= 2), key).where(F.col("listing_id") != F.col("hub"))
+    return stars.select(F.col("listing_id").alias("src"), F.col("hub").alias("dst"))
+
+
+def repost_links(silver: DataFrame, threshold: float) -> DataFrame:
+    """Undirected links (src, dst) that connect near-duplicate titles and listings of equal attributes.
+
+    Listings of equal rooms, area and title words are near duplicates of each other
+    and of the same others, so only one of them is compared with different titles.
+    """
+    words = F.array_join(F.array_sort(title_tokens(F.col("title"))), " ")
+    titled = silver.withColumn("words", F.when(words != "", words))
+    same_title = ["rooms", "area_sqm", "words"]
+    one_each = (
+        titled.dropna(subset=same_title).groupBy(*same_title)
+        .agg(F.min("listing_id").alias("listing_id")).withColumnRenamed("words", "title")
+    )
+    near = near_duplicate_listings(one_each, threshold).toDF("src", "dst", "similarity").drop("similarity")
+    return star_links(silver, REPOST_KEY).unionByName(star_links(titled, same_title)).unionByName(near).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -118,8 +131,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def repost_clusters(silver: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Members of link components with two or more listings, with cluster id and size."""
-    links = repost_links(silver, near_duplicate_listings(silver, threshold))
-    comp = connected_components(links)
+    comp = connected_components(repost_links(silver, threshold))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").where(F.col("cluster_size") >= 2).select(
         F.col("node").alias("listing_id"), F.col("component").alias("cluster_id"),

@@ -214,9 +214,21 @@ def stream_new_listings(
 
 
 def price_alerts(priced: DataFrame) -> DataFrame:
-    """Sightings priced below the url's previous priced sighting in arrival order."""
-    w = Window.partitionBy("url").orderBy(*ARRIVAL_COLUMNS)
-    with_prev = priced.withColumn("prev_price_eur", F.lag("price_eur").over(w))
+    """Sightings priced below the url's previous priced sighting in arrival order.
+
+    Prices are compared inside each crawl first. The first sighting of a crawl is
+    then compared with the last price of the url's crawl before, so the window over
+    a url holds one row per crawl, however often a promoted listing is shown.
+    """
+    crawl, place = ["url", "run_id", "crawl_id"], ["page_no", "card_pos"]
+    inside = Window.partitionBy(*crawl).orderBy(*place)
+    ends = priced.groupBy(*crawl).agg(F.max(F.struct(*place, "price_eur")).alias("last"))
+    before = F.lag("last.price_eur").over(Window.partitionBy("url").orderBy("run_id", "crawl_id"))
+    with_prev = (
+        priced.withColumn("prev_in_crawl", F.lag("price_eur").over(inside))
+        .join(ends.select(*crawl, before.alias("prev_crawl")), crawl)
+        .withColumn("prev_price_eur", F.coalesce("prev_in_crawl", "prev_crawl"))
+    )
     return with_prev.where(F.col("price_eur") < F.col("prev_price_eur")).select(
         "url", *ARRIVAL_COLUMNS, "prev_price_eur", "price_eur"
     )

@@ -17,6 +17,7 @@ import pytest
 from listing_lake.operators import similar
 from listing_lake.plans import runs
 from listing_lake.schemas import SILVER_RECORD
+from listing_lake.streaming import streams
 
 TOKEN = re.compile(r"[^\W_]+")
 
@@ -156,3 +157,16 @@ def test_approx_quantiles_rank_rule(spark, sf_large):
             assert (values == q).any()
             assert (values < q).sum() <= p * n + 0.01 * n
             assert (values <= q).sum() >= p * n - 0.01 * n
+
+
+def test_price_alerts_compare_with_the_sighting_before(spark):
+    # Made-up prices: one url stands many times in each crawl, others in some.
+    rows = [
+        (url, run, crawl, page, card, Decimal((run * 7 + crawl * 5 + page * 3 + card * 11) % 13))
+        for url in ("a", "b", "c") for run in range(3) for crawl in range(2) for page in range(1, 4) for card in range(4)
+        if url == "a" or (run + crawl + page + card) % (3 if url == "b" else 7) == 0
+    ]
+    schema = "url string, run_id long, crawl_id long, page_no int, card_pos long, price_eur decimal(14,2)"
+    want = {(*cur[:5], prev[5], cur[5]) for prev, cur in zip(rows, rows[1:]) if prev[0] == cur[0] and cur[5] < prev[5]}
+    got = streams.price_alerts(spark.createDataFrame(rows, schema)).collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want

@@ -42,6 +42,15 @@ def test_fair_price_model_beats_median_price(spark, sf_large):
 def test_fair_prices_score_every_usable_listing(spark, sf_mid):
     scored = runs.fair_price_model(spark, sf_mid).toPandas()
     silver = runs.silver_table(spark, sf_mid).toPandas()
-    usable = silver[(silver.price_eur > 0) & (silver.area_sqm > 0) & silver.rooms.notna()]
+    usable = silver[(silver.price_eur > 0) & (silver.area_sqm > 0)]
     assert sorted(scored.listing_id) == sorted(usable.listing_id)
     assert set(scored.verdict) <= {"cheap", "fair", "dear"}
+
+
+def test_one_absurd_room_count_adds_one_class(spark, sf_mid):
+    stored = tables.listing_snapshot(spark, sf_mid)
+    # A made-up typing error in the first known room count.
+    url = stored.where("rooms LIKE '%camere'").agg(F.min("url")).first()[0]
+    stored = stored.withColumn("rooms", F.when(F.col("url") == url, "900000 camere").otherwise(F.col("rooms")))
+    got = models.rooms_classifier(stored, runs.ingest(spark, sf_mid).limit(0)).toPandas()
+    assert len(got) > 0 and got.predicted_rooms.notna().all() and got.confidence.between(0, 1).all()
