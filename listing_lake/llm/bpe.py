@@ -3,8 +3,9 @@
 Texts are encoded where they are read. A very long text is first cut into
 overlapping chunks that are split into pre-tokens in parallel. Splitting depends
 only on what follows a boundary, so two neighbouring chunks agree from the first
-boundary they share in their overlap. The text is cut there, the parts are encoded
-in parallel, and their ids follow each other exactly as those of the whole text.
+boundary they share in their overlap. The text is cut at one that no white space
+precedes, since white space is split by what follows it. The parts are encoded in
+parallel, and their ids follow each other exactly as those of the whole text.
 """
 
 from __future__ import annotations
@@ -53,9 +54,10 @@ def encode_text(text: str, bpe: tiktoken.Encoding) -> list[int]:
 def boundaries(text: str, start: int) -> tuple[list[int], list[int]]:
     """Ends of pre-tokens in the first and in the last OVERLAP characters of a chunk that begins at ``start``.
 
-    The chunk's last two pre-tokens may go on beyond it and don't count.
+    The chunk's last two pre-tokens may go on beyond it and don't count, nor do those of white space.
     """
     ends = np.array([m.end() for m in regex.finditer(SPLIT, text)][:-2], np.int64)
+    ends = ends[[not text[end - 1].isspace() for end in ends]]
     return [(start + ends[part]).tolist() for part in (ends < OVERLAP, ends >= CHUNK)]
 
 
