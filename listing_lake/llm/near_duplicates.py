@@ -10,8 +10,11 @@ a key are compared with the most central one among them, the one that shares mos
 band values with others: an original is closer to its copies than they are to each
 other. That needs one comparison a document, where all pairs of a group would need
 its square. What stays apart from the central document is dealt with in the same
-way again, until a round joins nothing more. Every link is confirmed on the full
-shingle sets.
+way again, until a round joins little more.
+
+That finds most links cheaply. The rest are found exactly: two sets that are similar
+enough share one of their rarest shingles, so documents of different components that
+share one are compared. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ WIDTH = 5
 SIMILARITY = 85
 #: Band values on each side, and minhashes in each. A pair at the limit meets in some table with probability 0.9998.
 BANDS, ROWS = 10, 3
+#: Documents whose shingles are counted, and in how many of them a common shingle stands.
+SAMPLE, COMMON = 4_000, 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Each odd factor puts the hashes in an order of its own, of which a set's minhash is the first.
 DRAWS = np.random.default_rng(7).integers(1 << 63, size=2 * BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -59,8 +64,47 @@ def band_values(hashes: np.ndarray) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(row.tobytes()) for row in rows], np.uint64).view(np.int64)
 
 
+def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of shingles that stand in many documents, and in how many of a sample each stands."""
+
+    def hashes(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"shingle": np.concatenate([shingles(text) for text in frame["text"]])})
+
+    some = docs.select("text").sample(min(1.0, SAMPLE / max(1, docs.count())), seed=7)
+    counts = small_batches(some).mapInPandas(hashes, "shingle long").groupBy("shingle").agg(F.count("*").alias("n"))
+    found = counts.where(F.col("n") >= COMMON).toArrow()
+    names = found["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(names)
+    return names[order], found["n"].to_numpy()[order]
+
+
+def rarest(hashes: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The first shingles of a set, common ones last, of which any set similar enough has one among its own first.
+
+    That holds for every order that is the same for all sets, so a sample will do for ``common``.
+    """
+    names, counts = common
+    seen = np.zeros(len(hashes), np.int64)
+    if len(names):
+        at = np.minimum(np.searchsorted(names, hashes.view(np.uint64)), len(names) - 1)
+        seen = np.where(names[at] == hashes.view(np.uint64), counts[at], 0)
+    shared = -(-SIMILARITY * len(hashes) // 100)  # at least so many are in both sets
+    return hashes[np.argsort(seen, kind="stable")[: len(hashes) - shared + 1]]
+
+
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """Whether the number of shingles in each of 1024 buckets is odd, as bits.
+
+    Two sets differ in at least as many shingles as their parities do in bits.
+    """
+    odd = np.bincount(hashes & 1023, minlength=1024) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: the size, a digest and the band values of its shingle set."""
+    """Per row of ``docs``: the size, a digest, and the band values, parities and rarest shingles of its shingle set."""
+    common = common_shingles(docs)
 
     def batches(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -69,9 +113,10 @@ def sketches(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({
                 "doc_id": frame["doc_id"], "n_shingles": [len(s) for s in sets],
                 "digest": [xxhash.xxh3_128_hexdigest(s.tobytes()) for s in sets], "bands": bands,
+                "parities": [parities(s) for s in sets], "rare": [rarest(s, common) if len(s) else None for s in sets],
             })
 
-    schema = "doc_id long, n_shingles long, digest string, bands array<long>"
+    schema = "doc_id long, n_shingles long, digest string, bands array<long>, parities array<long>, rare array<long>"
     return small_batches(docs).select("doc_id", "text").mapInPandas(batches, schema)
 
 
@@ -124,8 +169,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return sized.where(f"100L * both >= {SIMILARITY} * (n_a + n_b - both)").select("a", "b").distinct()
 
 
-def links_between(keys: DataFrame, sets: DataFrame) -> DataFrame:
-    """(node, component) of all nodes that some link joins to another.
+def links_to_hubs(keys: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, component) of the nodes that links to central documents join to another.
 
     ``keys`` holds (key, node, n_shingles, centrality), and ``sets`` the full set of each node.
     A pair of copies often meets in dozens of tables. Of the keys under which the
@@ -133,6 +178,7 @@ def links_between(keys: DataFrame, sets: DataFrame) -> DataFrame:
     """
     apart = keys.withColumn("component", F.col("node"))
     links = components = None
+    n_links = 0
     while True:
         most = F.struct("centrality", (-F.col("node")).alias("minus"), "n_shingles", "component")
         hubs = (
@@ -148,10 +194,14 @@ def links_between(keys: DataFrame, sets: DataFrame) -> DataFrame:
         pairs = rest.where(may_link("n_shingles", "n_hub"))
         pairs = pairs.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
         found = cut_lineage(confirmed(pairs, sets))
-        if found.isEmpty():
+        n_found = found.count()
+        if not n_found:
             return components if components is not None else keys.sparkSession.createDataFrame([], "node long, component long")
         links = found if links is None else links.unionByName(found)
         components = connected_components(links.toDF("src", "dst"))
+        n_links += n_found
+        if 10 * n_found < n_links:
+            return components
         hub_components = components.toDF("hub", "hub_component")
         apart = (
             rest.drop("component", "hub_component", "n_hub")
@@ -162,6 +212,44 @@ def links_between(keys: DataFrame, sets: DataFrame) -> DataFrame:
         )
 
 
+def pairs_apart(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """(a, b): all pairs of nodes in different components that may be similar enough.
+
+    Under each shingle, the nodes outside its largest component are paired with all
+    others, so a large group is never paired with itself.
+    """
+    placed = nodes.join(components, "node", "left").select(
+        "node", "n_shingles", F.coalesce("component", "node").alias("component"), F.explode("rare").alias("shingle")
+    )
+    split = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
+    apart = cut_lineage(placed.join(split.where("least != greatest").select("shingle"), "shingle"))
+    largest = apart.groupBy("shingle").agg(F.mode("component", True).alias("largest"))
+    outside = apart.join(largest, "shingle").where("component != largest")
+    fits = f"100 * least(a.n_shingles, b.n_shingles) >= {SIMILARITY} * greatest(a.n_shingles, b.n_shingles)"
+    once = "a.component != b.component AND (b.component = a.largest OR a.node < b.node)"
+    met = outside.alias("a").join(apart.alias("b"), F.expr(f"a.shingle = b.shingle AND {once} AND {fits}"))
+    pairs = met.selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b").groupBy("a", "b").agg(F.count("*").alias("met"))
+    known = nodes.select("node", "n_shingles", "parities")
+    differ = "aggregate(zip_with(parities_a, parities_b, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)"
+    # Of n shingles, those of which a set similar enough may lack some come first, so more than one of them is shared.
+    both = f"ceil({SIMILARITY} * (n_a + n_b) / {100 + SIMILARITY})"
+    least_met = f"{both} - ceil({SIMILARITY} * greatest(n_a, n_b) / 100) + 1"
+    return (
+        pairs.join(known.toDF("a", "n_a", "parities_a"), "a").join(known.toDF("b", "n_b", "parities_b"), "b")
+        .where(f"met >= {least_met}").where(f"{100 + SIMILARITY} * {differ} <= {100 - SIMILARITY} * (n_a + n_b)").select("a", "b")
+    )
+
+
+def join_rest(docs: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """``components`` with every link between them that is still missing."""
+    pairs = cut_lineage(pairs_apart(nodes, components))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    found = cut_lineage(confirmed(pairs, cut_lineage(shingle_sets(docs, nodes.join(ends, "node")))))
+    if found.isEmpty():
+        return components
+    return connected_components(found.toDF("src", "dst").union(components))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) per row of ``docs``.
 
@@ -172,11 +260,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketched = cut_lineage(sketches(docs))
     nodes = cut_lineage(
         sketched.where("n_shingles > 0").groupBy("digest")
-        .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
+             F.first("parities").alias("parities"), F.first("rare").alias("rare"))
     )
     keys = cut_lineage(table_keys(nodes))
     sets = cut_lineage(shingle_sets(docs, nodes.join(keys.select("node").distinct(), "node")))
-    components = nodes.select("digest", "node").join(links_between(keys, sets), "node", "left")
+    linked = join_rest(docs, nodes, links_to_hubs(keys, sets))
+    components = nodes.select("digest", "node").join(linked, "node", "left")
     return sketched.join(components, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id")
     )
