@@ -14,6 +14,9 @@ from listing_lake.llm import bpe, decontaminate, line_dedup, near_duplicates, to
 from listing_lake.llm.common import read_table
 from listing_lake.session import new_work_dir
 
+#: Documents that share so many percent of their shingles are near duplicates.
+SIMILARITY = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     graded = toxicity.grade_toxicity(docs, read_table(spark, tables_dir, "labels"))
@@ -28,7 +31,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return near_duplicates.keep_one_of_each(docs)
+    return near_duplicates.keep_one_of_each(docs, SIMILARITY)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

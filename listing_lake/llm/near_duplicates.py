@@ -32,9 +32,9 @@ from listing_lake.operators.similar import connected_components
 from listing_lake.session import cut_lineage
 
 WIDTH = 5
-#: Links have 100 * intersection >= SIMILARITY * union.
+#: Links have 100 * intersection >= similarity * union, by default with this one.
 SIMILARITY = 85
-#: Band values on each side, and minhashes in each. A pair at the limit meets in some table with probability 0.9998.
+#: Band values on each side, and minhashes in each. A pair at 85% meets in some table with probability 0.9998.
 BANDS, ROWS = 10, 3
 #: Documents whose shingles are counted, and in how many of them a common shingle stands.
 SAMPLE, COMMON = 4_000, 8
@@ -79,7 +79,7 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return names[order], found["n"].to_numpy()[order]
 
 
-def rarest(hashes: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def rarest(hashes: np.ndarray, common: tuple[np.ndarray, np.ndarray], similarity: int) -> np.ndarray:
     """The first shingles of a set, common ones last, of which any set similar enough has one among its own first.
 
     That holds for every order that is the same for all sets, so a sample will do for ``common``.
@@ -89,7 +89,7 @@ def rarest(hashes: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndar
     if len(names):
         at = np.minimum(np.searchsorted(names, hashes.view(np.uint64)), len(names) - 1)
         seen = np.where(names[at] == hashes.view(np.uint64), counts[at], 0)
-    shared = -(-SIMILARITY * len(hashes) // 100)  # at least so many are in both sets
+    shared = -(-similarity * len(hashes) // 100)  # at least so many are in both sets
     return hashes[np.argsort(seen, kind="stable")[: len(hashes) - shared + 1]]
 
 
@@ -102,7 +102,7 @@ def parities(hashes: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, similarity: int) -> DataFrame:
     """Per row of ``docs``: the size, a digest, and the band values, parities and rarest shingles of its shingle set."""
     common = common_shingles(docs)
 
@@ -113,7 +113,7 @@ def sketches(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({
                 "doc_id": frame["doc_id"], "n_shingles": [len(s) for s in sets],
                 "digest": [xxhash.xxh3_128_hexdigest(s.tobytes()) for s in sets], "bands": bands,
-                "parities": [parities(s) for s in sets], "rare": [rarest(s, common) if len(s) else None for s in sets],
+                "parities": [parities(s) for s in sets], "rare": [rarest(s, common, similarity) if len(s) else None for s in sets],
             })
 
     schema = "doc_id long, n_shingles long, digest string, bands array<long>, parities array<long>, rare array<long>"
@@ -142,9 +142,9 @@ def table_keys(nodes: DataFrame) -> DataFrame:
     )
 
 
-def may_link(a: str, b: str) -> F.Column:
+def may_link(a: str, b: str, similarity: int) -> F.Column:
     """Whether the sizes of two sets allow a link at all."""
-    return 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b)
+    return 100 * F.least(a, b) >= similarity * F.greatest(a, b)
 
 
 def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -160,16 +160,16 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(wanted, "doc_id").mapInPandas(batches, "node long, hashes array<long>")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets are similar enough."""
     sized = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select(
         "a", "b", F.size("set_a").alias("n_a"), F.size("set_b").alias("n_b"),
         F.size(F.array_intersect("set_a", "set_b")).alias("both"),
     )
-    return sized.where(f"100L * both >= {SIMILARITY} * (n_a + n_b - both)").select("a", "b").distinct()
+    return sized.where(f"100L * both >= {similarity} * (n_a + n_b - both)").select("a", "b").distinct()
 
 
-def links_to_hubs(keys: DataFrame, sets: DataFrame) -> DataFrame:
+def links_to_hubs(keys: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """(node, component) of the nodes that links to central documents join to another.
 
     ``keys`` holds (key, node, n_shingles, centrality), and ``sets`` the full set of each node.
@@ -191,9 +191,9 @@ def links_to_hubs(keys: DataFrame, sets: DataFrame) -> DataFrame:
         )
         others = (apart["key"] == hubs["key"]) & (apart["component"] != hubs["hub_component"])
         rest = cut_lineage(apart.join(hubs, others).drop(hubs["key"]))
-        pairs = rest.where(may_link("n_shingles", "n_hub"))
+        pairs = rest.where(may_link("n_shingles", "n_hub", similarity))
         pairs = pairs.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-        found = cut_lineage(confirmed(pairs, sets))
+        found = cut_lineage(confirmed(pairs, sets, similarity))
         n_found = found.count()
         if not n_found:
             return components if components is not None else keys.sparkSession.createDataFrame([], "node long, component long")
@@ -212,7 +212,7 @@ def links_to_hubs(keys: DataFrame, sets: DataFrame) -> DataFrame:
         )
 
 
-def pairs_apart(nodes: DataFrame, components: DataFrame) -> DataFrame:
+def pairs_apart(nodes: DataFrame, components: DataFrame, similarity: int) -> DataFrame:
     """(a, b): all pairs of nodes in different components that may be similar enough.
 
     Under each shingle, the nodes outside its largest component are paired with all
@@ -225,39 +225,40 @@ def pairs_apart(nodes: DataFrame, components: DataFrame) -> DataFrame:
     apart = cut_lineage(placed.join(split.where("least != greatest").select("shingle"), "shingle"))
     largest = apart.groupBy("shingle").agg(F.mode("component", True).alias("largest"))
     outside = apart.join(largest, "shingle").where("component != largest")
-    fits = f"100 * least(a.n_shingles, b.n_shingles) >= {SIMILARITY} * greatest(a.n_shingles, b.n_shingles)"
+    fits = f"100 * least(a.n_shingles, b.n_shingles) >= {similarity} * greatest(a.n_shingles, b.n_shingles)"
     once = "a.component != b.component AND (b.component = a.largest OR a.node < b.node)"
     met = outside.alias("a").join(apart.alias("b"), F.expr(f"a.shingle = b.shingle AND {once} AND {fits}"))
     pairs = met.selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b").groupBy("a", "b").agg(F.count("*").alias("met"))
     known = nodes.select("node", "n_shingles", "parities")
     differ = "aggregate(zip_with(parities_a, parities_b, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)"
     # Of n shingles, those of which a set similar enough may lack some come first, so more than one of them is shared.
-    both = f"ceil({SIMILARITY} * (n_a + n_b) / {100 + SIMILARITY})"
-    least_met = f"{both} - ceil({SIMILARITY} * greatest(n_a, n_b) / 100) + 1"
+    both = f"ceil({similarity} * (n_a + n_b) / {100 + similarity})"
+    least_met = f"{both} - ceil({similarity} * greatest(n_a, n_b) / 100) + 1"
     return (
         pairs.join(known.toDF("a", "n_a", "parities_a"), "a").join(known.toDF("b", "n_b", "parities_b"), "b")
-        .where(f"met >= {least_met}").where(f"{100 + SIMILARITY} * {differ} <= {100 - SIMILARITY} * (n_a + n_b)").select("a", "b")
+        .where(f"met >= {least_met}").where(f"{100 + similarity} * {differ} <= {100 - similarity} * (n_a + n_b)").select("a", "b")
     )
 
 
-def join_rest(docs: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
+def join_rest(docs: DataFrame, nodes: DataFrame, components: DataFrame, similarity: int) -> DataFrame:
     """``components`` with every link between them that is still missing."""
-    pairs = cut_lineage(pairs_apart(nodes, components))
+    pairs = cut_lineage(pairs_apart(nodes, components, similarity))
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    found = cut_lineage(confirmed(pairs, cut_lineage(shingle_sets(docs, nodes.join(ends, "node")))))
+    sets = cut_lineage(shingle_sets(docs, nodes.join(ends, "node")))
+    found = cut_lineage(confirmed(pairs, sets, similarity))
     if found.isEmpty():
         return components
     return connected_components(found.toDF("src", "dst").union(components))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """(doc_id, n_shingles, component_id) per row of ``docs``.
 
     ``component_id`` is the smallest doc_id that links lead to. A text without
     words, or null, has no shingles and stays alone. Equal rows get equal results;
     other columns are ignored.
     """
-    sketched = cut_lineage(sketches(docs))
+    sketched = cut_lineage(sketches(docs, similarity))
     nodes = cut_lineage(
         sketched.where("n_shingles > 0").groupBy("digest")
         .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
@@ -265,19 +266,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     keys = cut_lineage(table_keys(nodes))
     sets = cut_lineage(shingle_sets(docs, nodes.join(keys.select("node").distinct(), "node")))
-    linked = join_rest(docs, nodes, links_to_hubs(keys, sets))
+    linked = join_rest(docs, nodes, links_to_hubs(keys, sets, similarity), similarity)
     components = nodes.select("digest", "node").join(linked, "node", "left")
     return sketched.join(components, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id")
     )
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, that of the smallest doc_id.
 
     Columns stay as they are. Of rows that repeat a doc_id, one stays.
     """
-    found = near_duplicates(docs)
+    found = near_duplicates(docs, similarity)
     dropped = cut_lineage(found.where("doc_id != component_id").select("doc_id").distinct())
     kept = docs.join(broadcast_if_small(dropped, 16), "doc_id", "left_anti")
     repeated = not found.groupBy("doc_id").count().where("count > 1").isEmpty()
