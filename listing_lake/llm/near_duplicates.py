@@ -276,13 +276,26 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, that of the smallest doc_id.
 
-    Columns stay as they are. Of rows that repeat a doc_id, one stays.
+    Columns stay as they are. Of rows that are equal in doc_id and text, one stays.
+    Different texts under one doc_id, or without any, are documents of their own.
     """
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.join(copies(docs, similarity), "doc_id", "left_anti")
+    # Numbers in the order of doc_id stand in for it.
+    key = F.to_json(F.struct("doc_id", F.sha2("text", 256).alias("version")))
+    keyed = docs.withColumn("_key", key)
+    order = keyed.groupBy("_key").agg(F.min("doc_id").alias("id")).sort(F.asc_nulls_last("id"), "_key")
+    numbers = cut_lineage(order.select("_key", F.monotonically_increasing_id().alias("_number")))
+    numbered = cut_lineage(keyed.join(numbers, "_key").dropDuplicates(["_number"]))
+    dropped = copies(numbered.select(F.col("_number").alias("doc_id"), "text"), similarity)
+    return numbered.join(dropped.toDF("_number"), "_number", "left_anti").select(docs.columns)
+
+
+def copies(docs: DataFrame, similarity: int) -> DataFrame:
+    """The doc_id of each document that has a near duplicate with a smaller one."""
     found = near_duplicates(docs, similarity)
     dropped = cut_lineage(found.where("doc_id != component_id").select("doc_id").distinct())
-    kept = docs.join(broadcast_if_small(dropped, 16), "doc_id", "left_anti")
-    repeated = not found.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    return broadcast_if_small(dropped, 16)
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
