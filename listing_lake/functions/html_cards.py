@@ -13,7 +13,8 @@ A card is::
              its parent element (p_*), that element's next sibling element (s_*)
              and the grandparent's next sibling element (u_*); a span is NULL
              when the element lies outside the card.
-    anchors: the ``<a href>`` elements in document order with their stripped text.
+    anchors: the ``<a href>`` elements in document order, the first one that has
+             visible text with that text.
 
 The text of an element is ``array_join(slice(nodes.text, start, len), '')``,
 so the output stays linear in the size of the card.
@@ -162,30 +163,23 @@ class _TreeBuilder(HTMLParser):
         self._flush()
 
 
-def _next_sibling_element(element):
-    parent = element.parent
-    if parent is None:
-        return None
-    seen = False
-    for child in parent.children:
-        if seen and isinstance(child, _Element):
-            return child
-        if child is element:
-            seen = True
-    return None
+def _sibling_elements(parent):
+    """By the id of each child element of ``parent``: the element that follows it."""
+    elements = [child for child in parent.children if isinstance(child, _Element)]
+    return {id(a): b for a, b in zip(elements, elements[1:])}
 
 
 def _flatten_card(article):
     """One card: visible nodes with element spans, and its links."""
     nodes = []  # (text, parent element)
     spans = {}  # id(element) -> [start, len], 1-based start
-    anchors = []
+    anchors = []  # [href, first node, end], where nodes count from 0
 
     def enter(element):
         """What is left to visit: the element, its first node, its anchor and its children."""
         anchor = None
         if element.tag == "a" and "href" in element.attrs:
-            anchor = [element.attrs["href"], None]
+            anchor = [element.attrs["href"], len(nodes), len(nodes)]
             anchors.append(anchor)
         children = [] if element.tag in RAW_TEXT_ELEMENTS else element.children
         return element, len(nodes) + 1, anchor, iter(children)
@@ -199,7 +193,7 @@ def _flatten_card(article):
             opened.pop()
             spans[id(element)] = (start, len(nodes) + 1 - start)
             if anchor is not None:
-                anchor[1] = "".join(t for t, _ in nodes[start - 1:])
+                anchor[2] = len(nodes)
         elif not isinstance(child, _Text):
             opened.append(enter(child))
         elif text := child.text.strip():
@@ -210,15 +204,25 @@ def _flatten_card(article):
             return (None, None)
         return spans.get(id(element), (None, None))
 
+    siblings = {}  # looked up once for each parent
+
+    def next_element(element):
+        parent = element.parent
+        if parent is None:
+            return None
+        if id(parent) not in siblings:
+            siblings[id(parent)] = _sibling_elements(parent)
+        return siblings[id(parent)].get(id(element))
+
     out_nodes = []
     for text, parent in nodes:
         p_start, p_len = spans[id(parent)]
         if parent is article:
             sibling = uncle = None
         else:
-            sibling = _next_sibling_element(parent)
+            sibling = next_element(parent)
             grand = parent.parent
-            uncle = None if grand is article else _next_sibling_element(grand)
+            uncle = None if grand is article else next_element(grand)
         s_start, s_len = span_of(sibling)
         u_start, u_len = span_of(uncle)
         out_nodes.append(
@@ -232,9 +236,14 @@ def _flatten_card(article):
                 "u_len": u_len,
             }
         )
+    # Links left open hold each other's text, so only that of the first one with any is joined.
+    titled = next((k for k, (_, start, end) in enumerate(anchors) if start < end), None)
     return {
         "nodes": out_nodes,
-        "anchors": [{"href": href, "text": text} for href, text in anchors],
+        "anchors": [
+            {"href": href, "text": "".join(t for t, _ in nodes[start:end]) if k == titled else ""}
+            for k, (href, start, end) in enumerate(anchors)
+        ],
     }
 
 

@@ -176,6 +176,28 @@ def detail_rooms_json_ld(ld_json: Column) -> Column:
     return F.when(first != "!", F.concat(first, F.lit(" camere")))
 
 
+def _amount(v: Column) -> Column:
+    """A JSON number above 0 that fits DECIMAL(14,2) when rounded half up, else NULL."""
+    t = _vtype(v)
+    numeric = t.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+    number = F.when(numeric, F.try_variant_get(v, "$", "string")).try_cast("decimal(14,2)")
+    return F.when(number > 0, number)
+
+
+def listing_values(ld_json: Column) -> tuple[Column, Column]:
+    """Price and area of a detail page's JSON-LD @graph: the first usable ``price`` and ``floorSize.value``.
+
+    Malformed JSON gives NULL, and elements without a usable value are skipped.
+    """
+    graph = F.try_variant_get(F.try_parse_json(ld_json), "$['@graph']", "array<variant>")
+
+    def first(path: str) -> Column:
+        values = F.transform(graph, lambda node: _amount(F.try_variant_get(node, path, "variant")))
+        return F.get(F.filter(values, lambda value: value.isNotNull()), 0)
+
+    return first("$.price"), first("$.floorSize.value")
+
+
 def is_http_error(status: Column) -> Column:
     return status.between(400, 599)
 

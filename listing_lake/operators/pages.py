@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.html_cards import page_parse
 from listing_lake.functions.json_rules import fetch_state, is_ok, search_rooms_lookup
-from listing_lake.functions.text_rules import card_text
+from listing_lake.functions.text_rules import MISSING, absolute_url, card_text, title_link
 from listing_lake.profile import DEFAULT_PROFILE, SiteProfile
 
 PAGE_KEY = ["run_id", "crawl_id", "page_no"]
@@ -103,6 +103,12 @@ def page_stats(parsed: DataFrame) -> DataFrame:
     ).dropDuplicates(PAGE_KEY)
 
 
+def page_urls(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Per ok page its number of cards and the urls of its listings (NULL for a card without one)."""
+    url = lambda card: absolute_url(title_link(card["anchors"])["href"], profile)
+    return parsed.select(*PAGE_KEY, F.size("cards").alias("n_cards"), F.transform("cards", url).alias("urls"))
+
+
 def stop_page_over_crawl() -> Column:
     """Smallest page_no of an ok page without cards, over the page's crawl."""
     w = Window.partitionBy(*CRAWL_KEY)
@@ -168,13 +174,13 @@ def page_retry_queue(pages: DataFrame, cutoff: DataFrame) -> DataFrame:
     return waiting.select(*PAGE_KEY, "url", "fetched_at", "status")
 
 
-def crawl_health(pages: DataFrame, cutoff: DataFrame, ingested: DataFrame) -> DataFrame:
+def crawl_health(pages: DataFrame, cutoff: DataFrame) -> DataFrame:
     """Per crawl: pages by fetch state, stop page, cards kept, distinct urls, capture span.
 
     pages     the raw captured pages
-    cutoff    ``crawl_cutoff`` over the parsed pages (for the stop page)
-    ingested  ``ingest`` rows (for cards and urls)
-    All three are reduced to one row per crawl before they are joined.
+    cutoff    ``crawl_cutoff`` over ``page_urls``
+    Both are reduced to one row per crawl before they are joined. A crawl's urls are
+    gathered for that, which its page budget bounds.
     """
     state = fetch_state(F.col("status"))
     distinct = pages.select(*PAGE_KEY, "fetched_at", state.alias("fetch_state")).dropDuplicates(PAGE_KEY)
@@ -186,12 +192,13 @@ def crawl_health(pages: DataFrame, cutoff: DataFrame, ingested: DataFrame) -> Da
         F.min("fetched_at").alias("first_fetch"),
         F.max("fetched_at").alias("last_fetch"),
     )
-    stops = cutoff.groupBy(*CRAWL_KEY).agg(F.min("stop_page").alias("stop_page"))
-    cards = ingested.groupBy(*CRAWL_KEY).agg(
-        F.count(F.lit(1)).alias("n_cards"),
-        F.count_distinct(F.when(F.col("url") != "N/A", F.col("url"))).alias("n_urls"),
+    urls = F.array_distinct(F.flatten(F.collect_list(F.when(F.col("kept"), F.col("urls")))))
+    cards = cutoff.groupBy(*CRAWL_KEY).agg(
+        F.min("stop_page").alias("stop_page"),
+        F.sum(F.when(F.col("kept"), F.col("n_cards"))).alias("n_cards"),
+        F.size(F.array_remove(F.array_compact(urls), MISSING)).alias("n_urls"),
     )
-    out = per_page.join(stops, CRAWL_KEY, "left").join(cards, CRAWL_KEY, "left")
+    out = per_page.join(cards, CRAWL_KEY, "left")
     return out.select(
         *CRAWL_KEY,
         *[F.col(c).cast("long").alias(c) for c in ["n_pages", "n_ok", "n_http_error", "n_transport_error"]],

@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions import json_rules as J
 from listing_lake.schemas import RECORD_COLUMNS
+from listing_lake.session import cut_lineage
 
 FIXED = "fixed"
 EXPIRED = "expired"
 FAILED = "failed"
 GONE_STATUS = 410
 DAY_MICROS = 86_400_000_000
+#: A list of wanted responses is copied to every executor up to this size.
+WANTED_BYTES = 64 << 20
 
 
 def detail_rooms(detail: DataFrame) -> DataFrame:
@@ -74,6 +77,31 @@ def detail_outcome(detail: DataFrame) -> DataFrame:
     return classify(detail_rooms(useful)).dropDuplicates(["url", "fetched_at"])
 
 
+def only_responses(detail: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``detail`` with a (url, fetched_at) of ``wanted``, found without moving page bodies.
+
+    That takes a copy of ``wanted`` on every executor. If it is too large for one, all
+    rows are returned, so callers join what they read from them with ``wanted`` again.
+    """
+    size = wanted.agg(F.sum(F.octet_length("url") + 32)).first()[0] or 0
+    if size > WANTED_BYTES:
+        return detail
+    return detail.join(F.broadcast(wanted.select("url", "fetched_at")), ["url", "fetched_at"], "left_semi")
+
+
+def latest_outcomes(table: DataFrame, detail: DataFrame) -> DataFrame:
+    """``detail_outcome`` rows of the latest response of each candidate url in ``table``.
+
+    The latest response is found without reading any page body, and only successful ones are parsed.
+    """
+    urls = missing_rooms(table).where(has_usable_url()).select("url").distinct()
+    last = detail.groupBy("url").agg(F.max(F.struct("fetched_at", "status")).alias("l"))
+    latest = cut_lineage(last.join(urls, "url", "left_semi").select("url", "l.fetched_at", "l.status"))
+    ok = J.is_ok(F.col("status"))
+    parsed = detail_rooms(only_responses(detail.where(ok), latest.where(ok))).drop("status").dropDuplicates(["url", "fetched_at"])
+    return classify(latest.join(parsed, ["url", "fetched_at"], "left"))
+
+
 def gone_or_not(detail: DataFrame) -> DataFrame:
     """``detail_outcome`` rows that only tell expired responses from others, read without any page body."""
     none = F.lit(None).cast("string")

@@ -133,8 +133,9 @@ def price_changes(ingested: DataFrame) -> DataFrame:
         "prev_run_id",
         "prev_price_eur",
         "price_eur",
-        ((F.col("price_eur").cast("double") - F.col("prev_price_eur").cast("double"))
-         / F.col("prev_price_eur").cast("double") * 100.0).alias("change_pct"),
+        # A listing once offered for 0 has no relative change.
+        (F.try_divide(F.col("price_eur").cast("double") - F.col("prev_price_eur").cast("double"),
+                      F.col("prev_price_eur").cast("double")) * 100.0).alias("change_pct"),
     )
 
 
@@ -195,7 +196,7 @@ def top_price_drops(ingested: DataFrame, k: int = 20) -> DataFrame:
         "url",
         first.alias("first_price_eur"),
         last.alias("last_price_eur"),
-        ((first.cast("double") - last.cast("double")) / first.cast("double") * 100.0).alias("drop_pct"),
+        (F.try_divide(first.cast("double") - last.cast("double"), first.cast("double")) * 100.0).alias("drop_pct"),
     ).where(F.col("drop_pct") > 0)
     # orderBy + limit plans as a per-partition top-k, merged on one task of k rows.
     top = drops.orderBy(F.desc("drop_pct"), F.asc("url")).limit(k)
@@ -203,6 +204,38 @@ def top_price_drops(ingested: DataFrame, k: int = 20) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "url", "first_price_eur", "last_price_eur", "drop_pct")
 
 
+#: Length of the stretches of time that ``listing_at_response`` treats apart.
+STRETCH_SECONDS = 3600
+
+
+def listing_at_response(responses: DataFrame, sightings: DataFrame, stretch: int = STRETCH_SECONDS) -> DataFrame:
+    """Each detail response with the latest sighting of its url up to that moment, taken whole.
+
+    A url may hold a large share of all responses, so they are not put in order as one
+    group. Within each stretch of time the last sighting before a response is looked up
+    directly. Where there is none, it is that of the last stretch before with any, which a
+    window over one row per url and stretch finds.
+    """
+    key = ["url", "stretch"]
+    with_stretch = lambda df, time: df.withColumn("stretch", F.floor(F.unix_seconds(time) / stretch))
+    shown = F.struct(F.col("seen_at").alias("at"), arrival().alias("arrival"), "title", "price_eur", "rooms").alias("shown")
+    # At one moment the last to arrive counts.
+    seen = with_stretch(sightings.select("url", "seen_at", shown), "seen_at").groupBy(*key, "seen_at").agg(F.max("shown").alias("shown"))
+    seen = cut_lineage(seen)
+    asked = with_stretch(responses.select("url", "fetched_at", "status").dropDuplicates(["url", "fetched_at"]), "fetched_at")
+    events = asked.withColumn("time", F.col("fetched_at")).unionByName(
+        seen.withColumn("time", F.col("seen_at")).drop("seen_at"), allowMissingColumns=True
+    )
+    # Sightings, which have no fetched_at, come first at the same moment.
+    so_far = Window.partitionBy(*key).orderBy("time", F.col("fetched_at").asc_nulls_first())
+    inside = events.withColumn("shown", F.last("shown", ignorenulls=True).over(so_far)).where("fetched_at IS NOT NULL")
+    stretches = asked.select(*key).distinct().join(seen.groupBy(*key).agg(F.max("shown").alias("last")), key, "full")
+    earlier = Window.partitionBy("url").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = stretches.select(*key, F.last("last", ignorenulls=True).over(earlier).alias("before"))
+    found = inside.join(before, key, "left").withColumn("s", F.coalesce("shown", "before"))
+    return found.select("url", "fetched_at", "status", F.col("s.at").alias("seen_at"), "s.title", "s.price_eur", "s.rooms")
+
+
 HISTORY_FIELDS = ["title", "price", "area", "rooms", "location"]
 
 

@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.functions import text_rules as R
+from listing_lake.functions.json_rules import is_ok, ld_json_script, listing_values
 from listing_lake.operators.bronze import normalize_missing
+from listing_lake.operators.repair import only_responses
 from listing_lake.schemas import RECORD_COLUMNS, SILVER_COLUMNS
+from listing_lake.session import cut_lineage
 
 NO_KEY = "no_key"
 BAD_PRICE = "bad_price"
@@ -61,19 +64,59 @@ def reject_reason(threshold: int = NULL_HEAVY_THRESHOLD) -> Column:
     )
 
 
+def one_per_url(bronze: DataFrame) -> DataFrame:
+    """The typed row of each url, and every row without one."""
+    rows = normalize_missing(bronze.select(*RECORD_COLUMNS))
+    return typed(rows.where(F.col("url").isNull()).unionByName(latest_by_scraped_at(rows)))
+
+
 def judged(bronze: DataFrame, threshold: int = NULL_HEAVY_THRESHOLD) -> DataFrame:
     """Every input row once, typed, with its reject_reason (NULL when clean).
 
     Keyless rows are kept with reason no_key; keyed rows are deduplicated first.
     """
-    rows = normalize_missing(bronze.select(*RECORD_COLUMNS))
-    keyless = rows.where(F.col("url").isNull())
-    winners = latest_by_scraped_at(rows)
-    return typed(keyless.unionByName(winners)).withColumn("reject_reason", reject_reason(threshold))
+    return one_per_url(bronze).withColumn("reject_reason", reject_reason(threshold))
+
+
+def lacks_price() -> Column:
+    return F.col("t_price_eur").isNull() | (F.col("t_price_eur") <= 0)
 
 
-def silver_rows(judged_rows: DataFrame) -> DataFrame:
-    """Clean rows in the Silver schema."""
+def detail_values(rows: DataFrame, detail: DataFrame) -> DataFrame:
+    """(url, detail_price, detail_area) from the latest successful detail page of each url that lacks a value.
+
+    Which page that is shows without its body, and only those pages are parsed.
+    """
+    urls = rows.where("url IS NOT NULL").where(lacks_price() | F.col("t_area_sqm").isNull()).select("url")
+    ok = detail.where(is_ok(F.col("status")))
+    last = ok.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    wanted = cut_lineage(last.join(urls, "url", "left_semi"))
+    price, area = listing_values(ld_json_script(F.col("html")))
+    found = only_responses(ok, wanted).select("url", "fetched_at", price.alias("detail_price"), area.alias("detail_area"))
+    found = found.where("detail_price IS NOT NULL OR detail_area IS NOT NULL")
+    return found.join(wanted, ["url", "fetched_at"], "left_semi").dropDuplicates(["url"]).drop("fetched_at")
+
+
+def judged_with_details(bronze: DataFrame, detail: DataFrame, threshold: int = NULL_HEAVY_THRESHOLD) -> DataFrame:
+    """``judged`` after missing or unusable prices and missing areas were taken from detail pages.
+
+    ``price_filled`` and ``area_filled`` tell which were.
+    """
+    rows = cut_lineage(one_per_url(bronze))
+    known = rows.join(detail_values(rows, detail), "url", "left")
+    filled = known.withColumns({
+        "price_filled": lacks_price() & F.col("detail_price").isNotNull(),
+        "area_filled": F.col("t_area_sqm").isNull() & F.col("detail_area").isNotNull(),
+    })
+    completed = filled.withColumns({
+        "t_price_eur": F.when(F.col("price_filled"), F.col("detail_price")).otherwise(F.col("t_price_eur")),
+        "t_area_sqm": F.coalesce("t_area_sqm", "detail_area"),
+    })
+    return completed.drop("detail_price", "detail_area").withColumn("reject_reason", reject_reason(threshold))
+
+
+def silver_rows(judged_rows: DataFrame, *further: str) -> DataFrame:
+    """Clean rows in the Silver schema, and ``further`` columns."""
     return judged_rows.where(F.col("reject_reason").isNull()).select(
         F.md5("url").alias("listing_id"),
         R.read_utc(F.col("scraped_at")).alias("scraped_at"),
@@ -84,6 +127,7 @@ def silver_rows(judged_rows: DataFrame) -> DataFrame:
         F.col("t_rooms").alias("rooms"),
         "location",
         "url",
+        *further,
     )
 
 

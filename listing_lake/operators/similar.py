@@ -27,7 +27,8 @@ TOKEN = r"[\p{L}\p{Nd}]+"
 
 def title_tokens(title: F.Column) -> F.Column:
     """Distinct lower-cased maximal runs of Unicode letters or digits."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(TOKEN), 0))
+    # Lower-cased last, since that can add characters that are no letters.
+    return F.array_distinct(F.transform(F.regexp_extract_all(title, F.lit(TOKEN), 0), F.lower))
 
 
 def near_duplicate_listings(silver: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -84,6 +84,30 @@ def gold(sightings: DataFrame, runs: DataFrame) -> DataFrame:
     return with_median(priced, last, keys, "price_per_sqm", "median_price_per_sqm")
 
 
+def supply_rollup(sightings: DataFrame) -> DataFrame:
+    """Supply and price level for every subset of run, sector and room count.
+
+    Where runs are told apart, a listing counts once in each, by its last sighting there;
+    otherwise once, by its last sighting of all. ``by_run``, ``by_sector`` and ``by_rooms``
+    tell a subtotal from a group of unknown values.
+    """
+    in_run = cut_lineage(last_of_each_run(sightings).select("url", "run_id", "price_eur", "rooms", "sector"))
+    in_all = in_run.groupBy("url").agg(F.max(F.struct("run_id", "price_eur", "rooms", "sector")).alias("l"))
+    shown = in_run.drop("url").withColumn("by_run", F.lit(True)).unionByName(
+        in_all.select(F.lit(None).cast("long").alias("run_id"), "l.price_eur", "l.rooms", "l.sector", F.lit(False).alias("by_run"))
+    )
+    levels = F.explode(F.array(*[F.struct(F.lit(a).alias("by_sector"), F.lit(b).alias("by_rooms")) for a in (True, False) for b in (True, False)]))
+    rows = shown.withColumn("level", levels).select(
+        "by_run", "level.by_sector", "level.by_rooms", "run_id",
+        F.when(F.col("level.by_sector"), F.col("sector")).alias("sector"), F.when(F.col("level.by_rooms"), F.col("rooms")).alias("rooms"), "price_eur",
+    )
+    keys = ["by_run", "by_sector", "by_rooms", "run_id", "sector", "rooms"]
+    groups = rows.groupBy(*keys).agg(
+        F.count("*").alias("n_listings"), F.count("price_eur").alias("n_priced"), F.avg(F.col("price_eur").cast("double")).alias("avg_price_eur")
+    )
+    return with_median(groups, rows, keys, "price_eur", "median_price_eur")
+
+
 def price_index(sightings: DataFrame) -> DataFrame:
     """Price level per run, 100 at first, moved by the listings priced both in a run and in the one before."""
     last = last_of_each_run(sightings).where("price_eur > 0").select("url", "run_id", F.col("price_eur").cast("double").alias("price"))
@@ -154,3 +178,35 @@ def cross_site_matches(a: DataFrame, b: DataFrame) -> DataFrame:
     return left.join(side(b, "b", cell), ["rooms", "sector", "district", "cell"]).where(near).select(
         "url_a", "url_b", "price_eur_a", "price_eur_b", gap.cast("decimal(14,2)").alias("price_gap_eur")
     )
+
+
+def combined_market(a: DataFrame, b: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Both sites' offers in one table, a flat that both offer once at its lower price.
+
+    ``a`` and ``b`` hold a typed row per url, and ``pairs`` is what ``cross_site_matches``
+    finds between them. The pair with the smallest price gap merges first. A pair that is
+    the closest one for both its offers can merge at once, whatever else does, so each
+    round merges all of these and drops the pairs that share an offer with them.
+    """
+    open_pairs = cut_lineage(pairs.select(F.abs("price_gap_eur").alias("gap"), "url_a", "url_b"))
+    merged = []
+    while not open_pairs.isEmpty():
+        order = F.struct("gap", "url_a", "url_b")
+        first_a = open_pairs.groupBy("url_a").agg(F.min(order).alias("first"))
+        first_b = open_pairs.groupBy("url_b").agg(F.min(order).alias("first"))
+        chosen = cut_lineage(first_a.join(first_b, "first").select("url_a", "url_b"))
+        merged.append(chosen)
+        rest = open_pairs.join(chosen, "url_a", "left_anti").join(chosen, "url_b", "left_anti")
+        open_pairs = cut_lineage(rest)
+    both = reduce(DataFrame.union, merged) if merged else pairs.select("url_a", "url_b").limit(0)
+    values = ["price_eur", "area_sqm", "rooms", "location"]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        known = rows.withColumn("location", R.normalize_missing(F.col("location")))
+        return known.select(F.col("url").alias(f"url_{name}"), F.struct(*values).alias(name))
+
+    left = side(a, "a").join(both, "url_a", "left")
+    rows = left.join(side(b, "b"), "url_b", "full")
+    shown = F.coalesce("a", "b")
+    price = F.least("a.price_eur", "b.price_eur")  # the one there is, if the other is NULL
+    return rows.select("url_a", "url_b", price.alias("price_eur"), *[shown[c].alias(c) for c in values[1:]])

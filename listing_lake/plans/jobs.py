@@ -10,12 +10,11 @@ what was written, so callers see exactly the stored data.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.operators import bronze, pages, records, repair as rep, silver as sil
+from listing_lake.operators import archive, bronze, pages, records, repair as rep, silver as sil
 from listing_lake.profile import DEFAULT_PROFILE, SiteProfile
 from listing_lake.schemas import RECORD_COLUMNS
 from listing_lake.session import cut_lineage
@@ -132,8 +131,8 @@ def repair_job(spark: SparkSession, detail_pages: DataFrame, layout: Layout, sto
     if table is None:
         raise files.SourceMissing(layout.bronze)
     outcomes_path = f"{layout.root.rstrip('/')}/_detail_outcomes"
-    # Classify every response once; the outcomes, the repair and its counts reuse it.
-    rep.detail_outcome(detail_pages).write.mode("overwrite").parquet(outcomes_path)
+    # Classified once; the outcomes, the repair and its counts reuse it.
+    rep.latest_outcomes(table, detail_pages).write.mode("overwrite").parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
     nxt = (store.latest() or 0) + 1
     rep.repair_outcomes(table, outcomes).write.mode("overwrite").parquet(f"{layout.outcomes}/v={nxt}")
@@ -153,6 +152,14 @@ def silver_job(spark: SparkSession, bronze_table: DataFrame, layout: Layout) ->
     return JobResult(table=spark.read.parquet(layout.silver))
 
 
+def completed_silver_job(bronze_table: DataFrame, detail_pages: DataFrame, root: str) -> DataFrame:
+    """Write the Silver table completed from detail pages, and the rows still refused, below ``root``."""
+    judged = cut_lineage(sil.judged_with_details(bronze_table, detail_pages))
+    sil.silver_rows(judged, "price_filled", "area_filled").write.parquet(f"{root}/table")
+    sil.reject_rows(judged).write.parquet(f"{root}/rejects")
+    return bronze_table.sparkSession.read.parquet(f"{root}/table")
+
+
 def end_to_end_refresh(
     spark: SparkSession,
     search_pages: DataFrame,
@@ -175,29 +182,91 @@ def end_to_end_refresh(
     return result
 
 
-
 def read_gold(store: files.SnapshotStore) -> DataFrame | None:
     """The Gold table: for each run the rows of the last version that holds it."""
-    versions = store.versions()
-    if not versions:
+    every = store.read_all()
+    if every is None:
         return None
-    parts = [store.read(v).withColumn("version", F.lit(v)) for v in versions]
-    every = reduce(DataFrame.unionByName, parts)
-    latest = every.groupBy("run_id").agg(F.max("version").alias("version"))
-    return every.join(latest, ["run_id", "version"]).drop("version").withColumn("run_id", F.col("run_id").cast("long"))
+    latest = every.groupBy("run_id").agg(F.max("v").alias("v"))
+    kept = every.join(latest, ["run_id", "v"]).where("holds_rows")
+    return kept.drop("v", "holds_rows").withColumn("run_id", F.col("run_id").cast("long"))
 
 
 def gold_job(gold: DataFrame, root: str) -> DataFrame:
     """Write the runs whose rows differ from the stored ones as a new version below ``root``; return the whole table.
 
-    A version is partitioned by run and holds only changed runs.
+    A version is partitioned by run and holds only changed runs. A run that has lost all
+    its rows is written as one row that says so.
     """
     spark, store = gold.sparkSession, files.SnapshotStore(gold.sparkSession, root)
     rows, stored = cut_lineage(gold), read_gold(store)
+    changed = rows.withColumn("holds_rows", F.lit(True))
     if stored is not None:
         stored = stored.select(*rows.columns)
-        changed = rows.exceptAll(stored).select("run_id").union(stored.exceptAll(rows).select("run_id")).distinct()
-        rows = rows.join(changed, "run_id", "left_semi")
-    if stored is None or not rows.isEmpty():
-        store.write(rows.repartition("run_id"), partition_by=["run_id"])
+        runs = rows.exceptAll(stored).select("run_id").union(stored.exceptAll(rows).select("run_id")).distinct()
+        emptied = runs.join(rows, "run_id", "left_anti").withColumn("holds_rows", F.lit(False))
+        changed = cut_lineage(changed.join(runs, "run_id", "left_semi").unionByName(emptied, allowMissingColumns=True))
+    if stored is None or not changed.isEmpty():
+        store.write(changed.repartition("run_id"), partition_by=["run_id"])
     return read_gold(store).select(*gold.columns)
+
+
+# ---------------------------------------------------------------- archived batches
+
+LOADED = "batch_id long, n_rows long, n_urls long, verdict string, n_stored long, table_version int"
+
+
+def load_archive(rows: DataFrame, root: str) -> DataFrame:
+    """Load the archived batches that are newer than those loaded before; return one row per batch loaded so far.
+
+    Below ``root`` lie the listing table (``listings``), the list of judged batches
+    (``batches``), the rows of refused batches with their verdict (``quarantine``) and rows
+    without a url (``rejects``). The list is written last and names the version of the
+    table it belongs to, so a load that failed halfway is done again from where it began.
+    """
+    spark = rows.sparkSession
+    table, judged = files.SnapshotStore(spark, f"{root}/listings"), files.SnapshotStore(spark, f"{root}/batches")
+    profile = ", ".join(f"no_{c} long" for c in archive.REQUIRED)
+    before = judged.read()
+    before = spark.createDataFrame([], f"{LOADED}, {profile}") if before is None else before
+    known = [row.asDict() for row in before.sort("batch_id").collect()]  # one row a week
+    if known:
+        rows = rows.where(F.col("batch_id") > known[-1]["batch_id"])
+    records = cut_lineage(archive.batch_records(rows))
+    last = next((b for b in reversed(known) if b["verdict"] == archive.ACCEPTED), None)
+    new = archive.judge_batches(archive.batch_profiles(records), last)
+    if not new:
+        return before.select("batch_id", "n_rows", "n_urls", "verdict", "n_stored")
+    verdicts = spark.createDataFrame([(b["batch_id"], b["verdict"]) for b in new], "batch_id long, verdict string")
+    records = records.join(F.broadcast(verdicts), "batch_id")
+    accepted = records.where(F.col("verdict") == archive.ACCEPTED)
+    fresh = accepted.where("url IS NOT NULL").drop("verdict")
+    stored = table.read(known[-1]["table_version"]) if known else fresh.limit(0)
+    # Counted by the batch that first brings a url; 0 stands for what was stored before.
+    firsts = stored.select("url", F.lit(None).cast("long").alias("batch_id")).union(fresh.select("url", "batch_id"))
+    first = firsts.groupBy("url").agg(F.when(F.count("*") == F.count("batch_id"), F.min("batch_id")).alias("batch_id"))
+    added = {row.batch_id: row["count"] for row in first.groupBy("batch_id").count().collect()}
+    whole = F.max(F.struct(*archive.BATCH_KEY, *[c for c in RECORD_COLUMNS if c != "url"])).alias("last")
+    version = table.write(stored.unionByName(fresh).groupBy("url").agg(whole).select("url", "last.*"))
+    records.where(F.col("verdict") != archive.ACCEPTED).write.parquet(f"{root}/quarantine/v={version}")
+    accepted.where("url IS NULL").drop("verdict").write.parquet(f"{root}/rejects/v={version}")
+    n_stored = added.get(None, 0)
+    for batch in new:
+        n_stored += added.get(batch["batch_id"], 0)
+        known.append({**batch, "n_stored": n_stored, "table_version": version})
+    done = judged.read(judged.write(spark.createDataFrame(known, before.schema).coalesce(1)))
+    return done.select("batch_id", "n_rows", "n_urls", "verdict", "n_stored")
+
+
+def summarise_weeks(rows: DataFrame, root: str) -> DataFrame:
+    """Store a sketch of each archived week that has none yet; return all of them.
+
+    Weeks summarised before are neither read nor written again.
+    """
+    store = files.SnapshotStore(rows.sparkSession, root)
+    stored = store.read_all()
+    known = [row.batch_id for row in stored.select("batch_id").collect()] if stored is not None else []
+    new = cut_lineage(archive.week_sketches(rows.where(~F.col("batch_id").isin(known))))
+    if stored is None or not new.isEmpty():
+        store.write(new)
+    return store.read_all().drop("v")

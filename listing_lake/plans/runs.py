@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.functions import text_rules as R
-from listing_lake.operators import bronze, fields, market, models, pages, records, repair, sightings, silver, similar, trends
+from listing_lake.operators import archive, bronze, fields, market, models, pages, records, repair, sightings, silver, similar, trends
 from listing_lake.plans import jobs
 from listing_lake.profile import DEFAULT_PROFILE, PARTNER_PROFILE, SiteProfile
 from listing_lake.schemas import RECORD_COLUMNS
@@ -102,10 +102,7 @@ def page_retry_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crawl_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _pages(spark, tables_dir)
-    # Cut-off and ingest both read the parsed pages: parse once.
-    parsed = cut_lineage(pages.parsed_pages(raw))
-    cut = pages.crawl_cutoff(pages.page_stats(parsed))
-    return pages.crawl_health(raw, cut, records.ingest(parsed))
+    return pages.crawl_health(raw, pages.crawl_cutoff(pages.page_urls(pages.parsed_pages(raw))))
 
 
 def ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,7 +229,8 @@ def repair_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repair_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repair.repair_stats(_snapshot(spark, tables_dir), _outcomes(spark, tables_dir))
+    stored = _snapshot(spark, tables_dir)
+    return repair.repair_stats(stored, repair.latest_outcomes(stored, _details(spark, tables_dir)))
 
 
 def expired_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,6 +260,11 @@ def silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.silver_job(spark, _snapshot(spark, tables_dir), layout).table
 
 
+def silver_with_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "completed-silver")
+    return jobs.completed_silver_job(_snapshot(spark, tables_dir), _details(spark, tables_dir), root)
+
+
 def silver_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.silver_rejects(_snapshot(spark, tables_dir))
 
@@ -395,7 +398,9 @@ def parser_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.parser_drift(_ingested(spark, tables_dir).unionByName(ingest_second_site(spark, tables_dir)))
 
 
-def cross_site_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _offers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The typed offers of both sites, one row per url."""
+
     def offers(ingested: DataFrame, profile: SiteProfile) -> DataFrame:
         rows = bronze.keep_last(bronze.batch_rows(ingested))
         return rows.select(
@@ -403,9 +408,56 @@ def cross_site_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
             R.price_eur(F.col("price"), profile).alias("price_eur"), R.area_sqm(F.col("area"), profile).alias("area_sqm"),
         )
 
-    return trends.cross_site_matches(
-        offers(_ingested(spark, tables_dir), DEFAULT_PROFILE), offers(ingest_second_site(spark, tables_dir), PARTNER_PROFILE)
-    )
+    return offers(_ingested(spark, tables_dir), DEFAULT_PROFILE), offers(ingest_second_site(spark, tables_dir), PARTNER_PROFILE)
+
+
+def cross_site_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.cross_site_matches(*_offers(spark, tables_dir))
+
+
+def combined_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Written to its own location."""
+    a, b = map(cut_lineage, _offers(spark, tables_dir))  # read by several steps, so pages are parsed once
+    market = trends.combined_market(a, b, trends.cross_site_matches(a, b))
+    target = f"{new_work_dir(spark, 'combined')}/market"
+    market.write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def listing_at_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sightings.listing_at_response(_details(spark, tables_dir), _sightings(spark, tables_dir))
+
+
+def supply_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.supply_rollup(_sightings(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- archived weekly batches
+
+
+def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive.accepted_records(tables.batch_archive(spark, tables_dir))
+
+
+def load_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.load_archive(tables.batch_archive(spark, tables_dir), new_work_dir(spark, "archive"))
+
+
+def market_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive.market_spells(_accepted(spark, tables_dir))
+
+
+def market_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive.market_survival(_accepted(spark, tables_dir))
+
+
+def relisted_flats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive.relisted_flats(_accepted(spark, tables_dir))
+
+
+def supply_turnover_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = tables.batch_archive(spark, tables_dir)
+    return archive.supply_turnover_estimates(jobs.summarise_weeks(rows, new_work_dir(spark, "weeks")))
 
 
 # ---------------------------------------------------------------- single field rules
@@ -468,7 +520,8 @@ def ok_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repair.repair(_snapshot(spark, tables_dir), _outcomes(spark, tables_dir), fill=True, drop=False)
+    stored = _snapshot(spark, tables_dir)
+    return repair.repair(stored, repair.latest_outcomes(stored, _details(spark, tables_dir)), fill=True, drop=False)
 
 
 def drop_expired(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,6 +49,11 @@ RECORD_COLUMNS = [
 
 LISTING_RECORD = T.StructType([T.StructField(c, T.StringType()) for c in RECORD_COLUMNS])
 
+# One archived row per listing card of a weekly batch.
+BATCH_ARCHIVE = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("row_no", T.LongType()), *LISTING_RECORD.fields]
+)
+
 # Arrival order of a record: later crawls, pages and cards win an upsert.
 ARRIVAL_COLUMNS = ["run_id", "crawl_id", "page_no", "card_pos"]
 ARRIVAL = T.StructType(

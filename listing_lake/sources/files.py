@@ -9,7 +9,9 @@ version holding ``_SUCCESS``. One writer per table is assumed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,43 +94,29 @@ def write_bronze_json(table: DataFrame, path: str) -> None:
     ).json(path)
 
 
-def _first_char(spark: SparkSession, path: str) -> str:
-    """First character of a file that is neither white space nor a byte-order mark."""
-    fs, hpath = _jvm_path(spark, path)
-    stream = fs.open(hpath)
-    try:
-        head = b""
-        while len(head) < 4096:
-            byte = stream.read()  # one byte per call: a py4j buffer argument is copied, not filled
-            if byte < 0:
-                return ""
-            head += bytes([byte])
-            text = head.decode("utf-8", errors="ignore").lstrip("\ufeff \t\r\n")
-            if text:
-                return text[0]
-        return ""
-    finally:
-        stream.close()
-
-
 def read_bronze_json(spark: SparkSession, path: str, layout: str = "lines") -> DataFrame:
     """Read a Bronze JSON table stored as JSON Lines (``lines``) or one indented array (``array``).
 
     Values stay exactly as stored. Reading a file with the wrong layout fails
-    instead of returning partial rows: a malformed line fails the lines read
-    (FAILFAST), and an array read first checks that every file opens with '['
-    (only the first bytes of each file are looked at), because a multi-line
-    read of a JSON Lines file would silently stop after its first record.
+    instead of returning partial rows. A malformed line fails the lines read
+    (FAILFAST). A multi-line read would silently stop after the first record of a
+    JSON Lines file, so the first character of each file that is not white space
+    must open an array.
     """
     if layout not in ("lines", "array"):
         raise ValueError(f"layout must be 'lines' or 'array', not {layout!r}")
     reader = spark.read.schema(LISTING_RECORD).option("mode", "FAILFAST")
     if layout == "lines":
         return reader.json(path).select(*RECORD_COLUMNS)
-    found = spark.read.text(path).inputFiles()
-    for name in found:
-        if _first_char(spark, name) not in ("[", ""):
-            raise WrongLayout(f"{name} is not one JSON array")
+    # A line is enough to tell: the first one of a file that is not blank.
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.regexp_extract("value", r"^[\ufeff\s]*(\S)", 1).alias("first"),
+    )
+    opens = lines.where("first != ''").groupBy("file").agg(F.min_by("first", F.struct("block", "place")).alias("first"))
+    wrong = opens.where("first != '['").first()
+    if wrong is not None:
+        raise WrongLayout(f"{wrong['file']} is not one JSON array")
     return reader.option("multiLine", "true").json(path).select(*RECORD_COLUMNS)
 
 
@@ -180,6 +168,56 @@ def read_layer(spark: SparkSession, uri: str, fmt: str, schema=None) -> DataFram
     return spark.read.parquet(uri)
 
 
+# ---------------------------------------------------------------- folders of this process
+
+#: Every folder that this process has begun to write, and whether the job that writes it still runs.
+_made: dict[str, bool] = {}
+
+
+@contextmanager
+def making(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Write a new ``folder``. Until the block ends it counts as in use, afterwards ``clean_store`` may remove it."""
+    if path_exists(spark, folder):
+        raise FileExistsError(folder)
+    _made[folder] = True
+    try:
+        yield folder
+    finally:
+        _made[folder] = False
+
+
+def staging(spark: SparkSession, root: str, name: str):
+    """A new folder below ``root`` for data that a job needs only while it runs."""
+    return making(spark, f"{root.rstrip('/')}/staging/{name}-{uuid.uuid4().hex}")
+
+
+def clean_store(spark: SparkSession, root: str, keep: int = 2) -> dict[str, str]:
+    """Remove from the store below ``root`` what nobody needs; return the removed folders, each with the reason.
+
+    Of each table the newest ``keep`` complete versions stay, as does everything that a
+    running job of this process writes. Older versions, half-written ones and staging data
+    go. Only folders that this process has made are touched, as it knows of no others
+    whether their job still runs. So checkpoints and what other processes wrote stay.
+    """
+    removed = {}
+    for folder in [f for f, running in _made.items() if f.startswith(f"{root.rstrip('/')}/") and not running]:
+        parent, _, name = folder.rpartition("/")
+        if parent.endswith("/staging"):
+            reason = "staging data of a finished job"
+        elif name.startswith("v="):
+            complete = SnapshotStore(spark, parent).versions()
+            if int(name[2:]) in complete[-keep:]:
+                continue
+            reason = "superseded version" if int(name[2:]) in complete else "half-written version"
+        else:
+            continue
+        fs, path = _jvm_path(spark, folder)
+        fs.delete(path, True)
+        del _made[folder]
+        removed[folder] = reason
+    return removed
+
+
 # ---------------------------------------------------------------- snapshots
 
 
@@ -216,6 +254,11 @@ class SnapshotStore:
             return None
         return self.spark.read.parquet(self.path(version))
 
+    def read_all(self) -> DataFrame | None:
+        """The rows of all complete versions in one scan, with their version as ``v``."""
+        paths = [self.path(v) for v in self.versions()]
+        return self.spark.read.option("basePath", self.root).parquet(*paths) if paths else None
+
     def batch_of(self, version: int) -> int | None:
         marker = f"{self.path(version)}/_batch"
         if not path_exists(self.spark, marker):
@@ -234,18 +277,68 @@ class SnapshotStore:
         The number is above that of every folder there, so files of an
         interrupted write never become part of a version.
         """
-        names = [name[2:] for name in list_dirs(self.spark, self.root) if name.startswith("v=")]
-        version = max([0, *(int(name) for name in names if name.isdigit())]) + 1
-        target = self.path(version)
-        if batch_id is not None:
-            # The marker goes in first; _SUCCESS (written last by the commit
-            # protocol) makes the version and its batch id visible together.
-            self.spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1).write.mode(
-                "overwrite"
-            ).text(f"{target}/_batch")
-        table.write.mode("append" if batch_id is not None else "overwrite").parquet(target, partitionBy=list(partition_by) or None)
+        version = self.next_version()
+        with making(self.spark, self.path(version)) as target:
+            if batch_id is not None:
+                # The marker goes in first; _SUCCESS (written last by the commit
+                # protocol) makes the version and its batch id visible together.
+                self.spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1).write.mode(
+                    "overwrite"
+                ).text(f"{target}/_batch")
+            table.write.mode("append" if batch_id is not None else "overwrite").parquet(target, partitionBy=list(partition_by) or None)
         return version
 
+    def next_version(self) -> int:
+        names = [name[2:] for name in list_dirs(self.spark, self.root) if name.startswith("v=")]
+        return max([0, *(int(name) for name in names if name.isdigit())]) + 1
+
+
+class BucketedTable:
+    """A table of one row per url, dealt into buckets so that a merge rewrites only those it touches.
+
+    Each merge writes the buckets it changes into a folder of its own. The list of all
+    buckets with the folder that holds each is a small table, stored as a snapshot: once
+    its new version is complete, readers see the merge, and a merge that failed before
+    leaves nothing but an unused folder. The number of buckets is set by the first merge.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
+        self.folders = SnapshotStore(spark, f"{self.root}/folders")
+
+    def _placed(self) -> dict[int, str]:
+        listed = self.folders.read()
+        return {row.bucket: row.folder for row in listed.collect()} if listed is not None else {}
+
+    def committed_batch(self) -> int | None:
+        return self.folders.committed_batch()
+
+    def _read(self, folders: list[str]) -> DataFrame | None:
+        return self.spark.read.parquet(*[f"{self.root}/{f}" for f in folders]) if folders else None
+
+    def read(self) -> DataFrame | None:
+        placed = self._placed()
+        return self._read([f for _, f in sorted(placed.items()) if f])
+
+    def merge(self, rows: DataFrame, fold: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None) -> None:
+        """Replace the touched buckets by ``fold(stored, rows)``, which must keep rows under their url.
+
+        ``rows`` is read twice, so pass a stored frame.
+        """
+        placed = self._placed()
+        n = len(placed) or self.buckets
+        bucket = F.pmod(F.xxhash64("url"), F.lit(n)).cast("int")
+        touched = [row[0] for row in rows.select(bucket).distinct().collect()]
+        stored = self._read([placed[b] for b in touched if placed.get(b)])
+        merged = fold(rows.limit(0) if stored is None else stored, rows)
+        data = f"data/{uuid.uuid4().hex}"
+        merged.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/{data}")
+        written = set(list_dirs(self.spark, f"{self.root}/{data}"))
+        new = {b: f"{data}/bucket={b}" if f"bucket={b}" in written else None for b in touched}
+        every = {b: placed.get(b) for b in range(n)} | new
+        listed = self.spark.createDataFrame(sorted(every.items()), "bucket int, folder string")
+        self.folders.write(listed.coalesce(1), batch_id=batch_id)
+
 
 # DuckDB statement of the nine columns exactly as stored: what a JSON or Parquet
 # round trip of ``listing_snapshot`` must give back, for the tests.

@@ -62,3 +62,8 @@ def detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_declared(spark, table_path(tables_dir, "listing_snapshot"), schemas.LISTING_RECORD)
+
+
+def batch_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly batches of extracted listings, as archived before they were merged."""
+    return read_declared(spark, table_path(tables_dir, "batch_archive"), schemas.BATCH_ARCHIVE)

@@ -29,7 +29,8 @@ from listing_lake.operators.pages import PAGE_KEY, parsed_pages
 from listing_lake.operators.records import ingest
 from listing_lake.profile import DEFAULT_PROFILE, SiteProfile
 from listing_lake.schemas import ARRIVAL_COLUMNS
-from listing_lake.sources.files import SnapshotStore, path_exists
+from listing_lake.session import cut_lineage
+from listing_lake.sources.files import BucketedTable, SnapshotStore, path_exists
 
 
 def page_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
@@ -85,32 +86,32 @@ def incremental_ingest(
     files_per_trigger: int = 1,
     profile: SiteProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
-    """Fold page files into the Bronze table under ``root``, one version per micro-batch.
+    """Fold page files into the Bronze table under ``root``, one merge per micro-batch.
+
+    A merge rewrites only the buckets of urls that the micro-batch touches.
 
     ``stored`` seeds the table on the first run (an imported older table).
     A crawl must not span two files, since the crawl cut-off needs all its
     pages. Arrival order decides every upsert, so a late older crawl never
     overrides a newer one. Keyless rows go to ``root/rejects/batch=<id>``.
     """
-    store = SnapshotStore(spark, f"{root}/bronze")
-    if store.latest() is None and stored is not None:
-        store.write(bronze.stored_rows(stored), batch_id=-1)
+    table = BucketedTable(spark, f"{root}/bronze")
+    if table.read() is None and stored is not None:
+        table.merge(cut_lineage(bronze.stored_rows(stored)), bronze.upsert, batch_id=-1)
 
-    def step(batch, current, batch_id):
-        rows = bronze.batch_rows(ingest(parsed_pages(batch, profile), profile))
+    def run(batch: DataFrame, batch_id: int) -> None:
+        done = table.committed_batch()
+        if done is not None and batch_id <= done:
+            return  # delivered again after a failure
         staged = f"{root}/_staged/batch={batch_id}"
-        rows.write.mode("overwrite").parquet(staged)
+        bronze.batch_rows(ingest(parsed_pages(batch, profile), profile)).write.mode("overwrite").parquet(staged)
         rows = spark.read.parquet(staged)
-        base = current if current is not None else spark.createDataFrame([], rows.schema)
-        bronze.upsert_rejects(base.limit(0), rows).write.mode("overwrite").parquet(f"{root}/rejects/batch={batch_id}")
-        if rows.isEmpty() and current is not None:
-            return None
-        return bronze.upsert(base, rows)
+        bronze.upsert_rejects(rows.limit(0), rows).write.mode("overwrite").parquet(f"{root}/rejects/batch={batch_id}")
+        table.merge(rows.where("url IS NOT NULL"), bronze.upsert, batch_id)
 
-    _run(page_stream(spark, pages_folder, files_per_trigger).writeStream.foreachBatch(
-        _foreach_versioned(store, step)), f"{root}/_checkpoint")
-    table = store.read()
-    return table if table is not None else spark.createDataFrame([], schemas.BRONZE)
+    _run(page_stream(spark, pages_folder, files_per_trigger).writeStream.foreachBatch(run), f"{root}/_checkpoint")
+    result = table.read()
+    return result if result is not None else spark.createDataFrame([], schemas.BRONZE)
 
 
 # ---------------------------------------------------------------- counters
@@ -169,6 +170,54 @@ def stream_detail_outcomes(spark: SparkSession, detail_folder: str, root: str, f
     return r.join(u, "outcome", "left").select("outcome", "n_responses", F.coalesce("n_urls", F.lit(0)).alias("n_urls"))
 
 
+HOURS = "hour_start timestamp, fetch_state string, n_pages bigint, n_late bigint"
+
+
+def stream_capture_hours(
+    spark: SparkSession, pages_folder: str, root: str, files_per_trigger: int = 1, delay: str = "2 hours"
+) -> DataFrame:
+    """Pages per hour of capture and fetch state, with those that came after their hour was closed counted apart.
+
+    An hour closes once a page fetched ``delay`` after its end has arrived. Each micro-batch
+    is judged by what came before it. Its state is one time and the counts of the hours
+    still open. Closed hours are written once to ``root/closed`` and late pages to
+    ``root/late``; neither is read again by the stream. A crawl must come whole in one
+    micro-batch, since repeats of a page are removed within it.
+    """
+    store = SnapshotStore(spark, f"{root}/open")
+
+    def step(batch, current, batch_id):
+        hour = F.date_trunc("hour", "fetched_at")
+        pages = batch.select(*PAGE_KEY, "fetched_at", hour.alias("hour_start"), fetch_state(F.col("status")).alias("fetch_state"))
+        pages = cut_lineage(pages.dropDuplicates(PAGE_KEY))
+        closes = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
+        newest = current.agg(F.max("newest")).first()[0] if current is not None else None
+        is_late = F.lit(False) if newest is None else closes <= F.lit(newest) - F.expr(f"INTERVAL {delay}")
+        pages.where(is_late).write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
+        counts = pages.where(~is_late).groupBy("hour_start", "fetch_state").agg(
+            F.count("*").alias("n_pages"), F.max("fetched_at").alias("newest")
+        )
+        if current is not None:
+            counts = counts.unionByName(current)
+        counts = cut_lineage(counts.groupBy("hour_start", "fetch_state").agg(F.sum("n_pages").alias("n_pages"), F.max("newest").alias("newest")))
+        newest = max(filter(None, [newest, pages.agg(F.max("fetched_at")).first()[0]]), default=None)
+        closed = closes <= F.lit(newest) - F.expr(f"INTERVAL {delay}")
+        counts.where(closed & F.col("n_pages").isNotNull()).drop("newest").write.mode("overwrite").parquet(f"{root}/closed/batch={batch_id}")
+        # A row without an hour keeps the time when no hour is open.
+        mark = spark.createDataFrame([(newest,)], "newest timestamp")
+        return counts.where(~closed).unionByName(mark, allowMissingColumns=True)
+
+    _run(page_stream(spark, pages_folder, files_per_trigger).writeStream.foreachBatch(_foreach_versioned(store, step)), f"{root}/_checkpoint")
+    still_open = store.read()
+    if still_open is None:
+        return spark.createDataFrame([], HOURS)
+    on_time = still_open.where("hour_start IS NOT NULL").drop("newest").unionByName(spark.read.parquet(f"{root}/closed").drop("batch"))
+    late = spark.read.parquet(f"{root}/late").groupBy("hour_start", "fetch_state").agg(F.count("*").alias("n_late"))
+    return on_time.join(late, ["hour_start", "fetch_state"], "full").select(
+        "hour_start", "fetch_state", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_pages", "n_late")]
+    )
+
+
 # ---------------------------------------------------------------- sightings
 
 

@@ -110,3 +110,11 @@ def test_publish_missing_source_raises_and_writes_nothing(spark):
     with pytest.raises(files.SourceMissing):
         files.publish_layer(spark, os.path.join(work, "absent"), os.path.join(work, "lake"), "listings")
     assert not os.path.exists(os.path.join(work, "lake"))
+
+
+def test_lines_after_a_long_blank_beginning_are_no_array(spark, tmp_path):
+    (tmp_path / "t.json").write_text(" " * 5000 + "\n" * 5000 + '{"url": "a"}\n{"url": "b"}\n', encoding="utf-8")
+    with pytest.raises(files.WrongLayout):
+        files.read_bronze_json(spark, str(tmp_path), "array")
+    (tmp_path / "t.json").write_text("﻿\n" + " " * 5000 + '[{"url": "a"},\n{"url": "b"}]', encoding="utf-8")
+    assert {r.url for r in files.read_bronze_json(spark, str(tmp_path), "array").collect()} == {"a", "b"}

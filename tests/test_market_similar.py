@@ -13,6 +13,7 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from listing_lake.operators import similar
 from listing_lake.plans import runs
@@ -23,7 +24,7 @@ TOKEN = re.compile(r"[^\W_]+")
 
 
 def _tokens(title):
-    return set(TOKEN.findall(title.lower()))
+    return {word.lower() for word in TOKEN.findall(title)}
 
 
 def _jaccard(a, b):
@@ -46,6 +47,11 @@ def _brute_pairs(silver: pd.DataFrame, threshold=0.8):
     return out
 
 
+def test_a_letter_that_grows_in_lower_case_stays_one_word(spark):
+    titles = spark.createDataFrame([("\u0130stanbul-view 2",)], "title string")
+    assert set(titles.select(similar.title_tokens(F.col("title"))).first()[0]) == {"\u0130stanbul".lower(), "view", "2"}
+
+
 def test_near_duplicates_match_all_pairs(spark, sf_large):
     silver = runs.silver_table(spark, sf_large).toPandas()
     got = {(r.listing_id_a, r.listing_id_b): r.similarity for r in runs.near_duplicate_listings(spark, sf_large).collect()}

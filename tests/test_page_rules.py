@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -68,3 +70,29 @@ def test_first_load_of_no_pages_is_an_empty_table(spark, tmp_path):
     result = jobs.upsert_job(spark, spark.createDataFrame([], SEARCH_PAGES), jobs.Layout(str(tmp_path)))
     assert set(RECORD_COLUMNS) <= set(result.table.columns) and result.table.isEmpty()
     assert not list(tmp_path.iterdir())
+
+
+def test_links_left_open_take_space_in_line_with_the_page():
+    html = "<article>" + "".join(f'<a href="/{k}">word {k}' for k in range(4000))
+    card = html_cards.parse_page(html)["cards"][0]
+    assert len(card["anchors"]) == 4000 and card["anchors"][0]["text"].endswith("word 3999")
+    assert sum(len(a["text"]) for a in card["anchors"]) < 50_000
+
+
+def test_the_record_of_a_card_written_by_hand(spark):
+    items = search_data({"slug": "two", "roomsNumber": "FOUR"})
+    html = f"""<script id="__NEXT_DATA__">{items}</script>
+      <article><a href="/ro/oferta/one"><img></a><a href="/ro/oferta/one?x=1"><b>Flat 3 camere</b> <i>Obor</i></a>
+        <div><span>1.250 €</span><span>20 €/m²</span></div><p>Obor, Sectorul 2, București</p><dd>62,5 m²</dd></article>
+      <article><a href="https://www.casa-demo.test/ro/oferta/two">Bright 2 camere</a><dl><dt>Număr de camere</dt><dd>7</dd></dl></article>
+      <article>Nothing <a href="/x"></a></article>"""
+    pages = spark.createDataFrame([(5, 6, 1, "u", datetime(2024, 3, 4, 7), 200, html)], SEARCH_PAGES)
+    got = {r.card_pos: r for r in jobs.ingest_batch(pages).collect()}
+    want = [
+        ("Flat 3 camereObor", "1.250 €", "62,5 m²", "3 camere", "Obor, Sectorul 2", "https://www.casa-demo.test/ro/oferta/one?x=1"),
+        ("Bright 2 camere", "N/A", "N/A", "4 camere", "N/A", "https://www.casa-demo.test/ro/oferta/two"),
+        ("N/A", "N/A", "N/A", "N/A", "N/A", "N/A"),
+    ]
+    assert [tuple(got[k][c] for c in ("title", "price", "area", "rooms", "location", "url")) for k in range(3)] == want
+    assert got[0].listing_id == hashlib.md5(want[0][-1].encode()).hexdigest() and got[2].listing_id == "N/A"
+    assert got[0].scraped_at == "2024-03-04T07:00:00.000000" and (got[0].run_id, got[0].crawl_id) == (5, 6)

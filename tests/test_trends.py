@@ -180,3 +180,75 @@ def test_cross_site_matches(spark):
     }
     got = rows_of(trends.cross_site_matches(frame(a), frame(b)))
     assert {(r["url_a"], r["url_b"]) for r in got} == want == {("a1", "b1"), ("a4", "b4")} and len(got) == 2
+
+
+def test_a_run_that_loses_all_its_rows_leaves_gold(spark, tmp_path):
+    gold = spark.createDataFrame([(1, 3, 5), (2, 3, 7)], "run_id long, sector int, n_listings long")
+    jobs.gold_job(gold, f"{tmp_path}/gold")
+    assert jobs.gold_job(gold.where("run_id = 1"), f"{tmp_path}/gold").collect() == [(1, 3, 5)]
+    assert jobs.gold_job(gold.where("run_id = 1"), f"{tmp_path}/gold").count() == 1
+    assert files.SnapshotStore(spark, f"{tmp_path}/gold").versions() == [1, 2]
+    assert sorted(jobs.gold_job(gold, f"{tmp_path}/gold").collect()) == sorted(gold.collect())
+
+
+def test_listings_once_offered_for_nothing(spark):
+    shown = lambda run, price: ("a", "2024-01-01T00:00:00.000000", "s", "t", price, "N/A", "N/A", "N/A", "u", run, 1, 1, 0)
+    columns = ["listing_id", "scraped_at", "source", "title", "price", "area", "rooms", "location", "url", "run_id", "crawl_id", "page_no", "card_pos"]
+    rows = spark.createDataFrame([shown(1, "0 €"), shown(2, "100 €"), shown(3, "50 €")], columns)
+    changes = {r.run_id: r.change_pct for r in sightings.price_changes(rows).collect()}
+    assert changes == {2: None, 3: -50.0} and sightings.top_price_drops(rows).isEmpty()
+
+
+def test_supply_at_every_level(spark, tables):
+    in_run = {(r["url"], r["run_id"]): r for r in seen(spark, tables)}
+    in_all = {r["url"]: r for r in seen(spark, tables)}
+    want = {}
+    for by_run in (True, False):
+        for by_sector in (True, False):
+            for by_rooms in (True, False):
+                groups = defaultdict(list)
+                for r in (in_run if by_run else in_all).values():
+                    place = (r["run_id"] if by_run else None, r["sector"] if by_sector else None, r["rooms"] if by_rooms else None)
+                    groups[by_run, by_sector, by_rooms, *place].append(r["price_eur"])
+                for key, prices in groups.items():
+                    known = [float(p) for p in prices if p is not None]
+                    want[key] = (len(prices), len(known), mean(known) if known else None, middle(known))
+    same(rows_of(runs.supply_rollup(spark, tables)), want, ["by_run", "by_sector", "by_rooms", "run_id", "sector", "rooms"])
+
+
+def test_what_a_listing_showed_when_its_page_was_fetched(spark, tables):
+    by_url = defaultdict(list)
+    for r in seen(spark, tables):
+        by_url[r["url"]].append((r["seen_at"], r["run_id"], r["crawl_id"], r["page_no"], r["card_pos"], r["title"], r["price_eur"], r["rooms"]))
+    details = spark.read.parquet(f"{tables}/detail_pages.parquet").select("url", "fetched_at", "status")
+    # Further responses at the very time of a sighting, and just before it.
+    shown = sightings.sightings(runs.ingest(spark, tables))
+    exact = shown.select("url", F.col("seen_at").alias("fetched_at"), F.lit(1).alias("status"))
+    early = exact.withColumn("fetched_at", F.expr("fetched_at - INTERVAL 1 MICROSECOND"))
+    responses = details.union(exact).union(early.join(exact, ["url", "fetched_at"], "left_anti"))
+    want = {}
+    for url, at, status in responses.collect():
+        before = max((s for s in by_url[url] if s[0] <= at), key=lambda s: s[:5], default=(None,) * 8)
+        want[url, at] = (status, before[0], *before[5:])
+    got = sightings.listing_at_response(responses, shown).collect()
+    assert {(r.url, r.fetched_at): tuple(r)[2:] for r in got} == want and len(got) == len(want)
+    assert sum(v[1] is not None for v in want.values()) > 100
+
+
+def test_both_sites_in_one_market(spark):
+    # Prices are made up so that offers compete for the same partner.
+    a = [("a1", 100, 2), ("a2", 101, 2), ("a3", 103, 2), ("a4", None, 3), ("a5", 500, 2)]
+    b = [("b1", 101, 2), ("b2", 104, 2), ("b3", 102, 2), ("b4", 102, None)]
+    frame = lambda rows: spark.createDataFrame([(u, "Obor, Sector 2" if p else "N/A", r, p and float(p), 50.0) for u, p, r in rows], "url string, location string, rooms int, price double, area double").selectExpr(
+        "url", "location", "rooms", "CAST(price AS decimal(14,2)) AS price_eur", "CAST(area AS decimal(14,2)) AS area_sqm")
+    pairs = trends.cross_site_matches(frame(a), frame(b))
+    left, partner = {}, set()
+    for _, x, y in sorted((abs(r.price_gap_eur), r.url_a, r.url_b) for r in pairs.collect()):
+        if x not in left and y not in partner:
+            left[x] = y
+            partner.add(y)
+    got = {(r.url_a, r.url_b): r for r in trends.combined_market(frame(a), frame(b), pairs).collect()}
+    assert set(got) == set(left.items()) | {(u, None) for u, *_ in a if u not in left} | {(None, u) for u, *_ in b if u not in partner}
+    assert left == {"a2": "b1", "a3": "b2", "a1": "b3"} or len(left) == 3
+    assert all(got[pair].price_eur == min(dict((u, p) for u, p, _ in a + b)[u] for u in pair) for pair in left.items())
+    assert got["a4", None].location is None and trends.combined_market(frame(a), frame(b), pairs.limit(0)).count() == 9
