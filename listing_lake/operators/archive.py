@@ -18,7 +18,7 @@ from listing_lake.functions import text_rules as R
 from listing_lake.operators.bronze import normalize_missing
 from listing_lake.profile import DEFAULT_PROFILE, SiteProfile
 from listing_lake.schemas import RECORD_COLUMNS
-from listing_lake.session import cut_lineage
+from listing_lake.session import cut_lineage, store_rows
 
 ACCEPTED, TOO_SMALL, VALUES_MISSING = "accepted", "too_small", "values_missing"
 BATCH_KEY = ["batch_id", "row_no"]
@@ -127,7 +127,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     ways = links.toDF("node", "end").withColumn("steps", F.lit(1).cast("long"))
     while True:
         on = ways.toDF("end", "further", "more")
-        ways = cut_lineage(ways.join(on, "end", "left").select(
+        ways = store_rows(ways.join(on, "end", "left").select(
             "node", F.coalesce("further", "end").alias("end"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
             F.col("further").isNotNull().alias("moved"),
         ))

@@ -8,8 +8,8 @@ without comparing all pairs of a (rooms, area) block; each candidate is then
 verified exactly.
 
 Clusters are connected components found by iterative minimum-label
-propagation with pointer jumping, cutting lineage with a reliable checkpoint
-in the session's checkpoint folder at every round.
+propagation with pointer jumping; the rows of every round are written to the
+session's shared folder.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.operators.market import REPOST_KEY
-from listing_lake.session import shared_dir
+from listing_lake.session import store_rows
 
 TOKEN = r"[\p{L}\p{Nd}]+"
 
@@ -105,13 +105,9 @@ def repost_links(silver: DataFrame, threshold: float) -> DataFrame:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node of the node's component."""
-    spark = links.sparkSession
-    shared_dir(spark)  # makes sure a checkpoint folder is set
     edges = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    edges = edges.distinct().checkpoint()
-    labels = edges.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("label")
-    ).checkpoint()
+    edges = store_rows(edges.distinct())
+    labels = store_rows(edges.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label")))
     while True:
         # Each node takes the smallest label among itself and its neighbours ...
         via = edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst")
@@ -123,7 +119,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         jump = step.join(
             step.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
         ).select("node", F.least("label", F.coalesce("ll", "label")).alias("label"), "old")
-        jump = jump.checkpoint()
+        jump = store_rows(jump)
         changed = jump.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jump.select("node", "label")
         if changed == 0:

@@ -18,7 +18,7 @@ from listing_lake.functions import text_rules as R
 from listing_lake.operators.market import exact_quantiles, sector_of
 from listing_lake.operators.repair import DAY_MICROS, GONE_STATUS
 from listing_lake.operators.sightings import arrival, price_per_sqm
-from listing_lake.session import cut_lineage
+from listing_lake.session import cut_lineage, store_rows
 
 
 def with_median(groups: DataFrame, rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
@@ -188,16 +188,16 @@ def combined_market(a: DataFrame, b: DataFrame, pairs: DataFrame) -> DataFrame:
     the closest one for both its offers can merge at once, whatever else does, so each
     round merges all of these and drops the pairs that share an offer with them.
     """
-    open_pairs = cut_lineage(pairs.select(F.abs("price_gap_eur").alias("gap"), "url_a", "url_b"))
+    open_pairs = store_rows(pairs.select(F.abs("price_gap_eur").alias("gap"), "url_a", "url_b"))
     merged = []
     while not open_pairs.isEmpty():
         order = F.struct("gap", "url_a", "url_b")
         first_a = open_pairs.groupBy("url_a").agg(F.min(order).alias("first"))
         first_b = open_pairs.groupBy("url_b").agg(F.min(order).alias("first"))
-        chosen = cut_lineage(first_a.join(first_b, "first").select("url_a", "url_b"))
+        chosen = store_rows(first_a.join(first_b, "first").select("url_a", "url_b"))
         merged.append(chosen)
         rest = open_pairs.join(chosen, "url_a", "left_anti").join(chosen, "url_b", "left_anti")
-        open_pairs = cut_lineage(rest)
+        open_pairs = store_rows(rest)
     both = reduce(DataFrame.union, merged) if merged else pairs.select("url_a", "url_b").limit(0)
     values = ["price_eur", "area_sqm", "rooms", "location"]
 

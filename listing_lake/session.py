@@ -67,3 +67,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def store_rows(df: DataFrame) -> DataFrame:
+    """Like ``cut_lineage``, by a written table in the shared folder, for steps that are repeated.
+
+    A checkpoint keeps the size that Spark estimated for its rows, and a join multiplies
+    the sizes of its sides. In a loop that number gets so long that planning alone takes
+    minutes. The true size of a written table is known.
+    """
+    target = new_work_dir(df.sparkSession, "rows")
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
