@@ -24,10 +24,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """A document of which nothing is left goes."""
-    found = line_dedup.drop_repeated_lines(docs)
-    n_chars = F.when(F.col("changed"), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return found.where("NOT (changed AND trim(text) = '')").withColumn("n_chars", n_chars).select(docs.columns)
+    """A document of which nothing is left goes. ``n_chars``, if there is one, follows the text."""
+    flag = "changed"
+    while flag in map(str.lower, docs.columns):
+        flag += "_"
+    found = line_dedup.drop_repeated_lines(docs, flag)
+    found = found.where(~(F.col(flag) & (F.trim("text") == "")))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.col(flag), F.length("text")).otherwise(F.col("n_chars"))
+        found = found.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
+    return found.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
