@@ -12,9 +12,13 @@ other. That needs one comparison a document, where all pairs of a group would ne
 its square. What stays apart from the central document is dealt with in the same
 way again, until a round joins little more.
 
-That finds most links cheaply. The rest are found exactly: two sets that are similar
-enough share one of their rarest shingles, so documents of different components that
-share one are compared. Every link is confirmed on the full shingle sets.
+That finds most links cheaply. The rest are links between components, and they are found
+by a prefix filter. Shingles that stay within one component can't be part of such a link.
+The others are ranked by how many documents hold them. Two sets that are similar enough
+then share a shingle early in both orders, and how early depends on their sizes, which
+serve as join keys too. Only documents without any band value in common with one of another
+component are left out of this: two sets at the limit have none with probability below 0.000001.
+Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -29,15 +33,17 @@ from pyspark.sql import functions as F
 
 from listing_lake.llm.common import broadcast_if_small, read_table, small_batches
 from listing_lake.operators.similar import connected_components
-from listing_lake.session import cut_lineage
+from listing_lake.session import store_rows
 
 WIDTH = 5
 #: Links have 100 * intersection >= similarity * union, by default with this one.
 SIMILARITY = 85
 #: Band values on each side, and minhashes in each. A pair at 85% meets in some table with probability 0.9998.
 BANDS, ROWS = 10, 3
-#: Documents whose shingles are counted, and in how many of them a common shingle stands.
-SAMPLE, COMMON = 4_000, 8
+#: Sizes that differ by less than this factor share a key or have neighbouring ones.
+SIZE_STEP = 1.02
+#: A set needed for more pairs than this is copied, so that they spread over several tasks.
+PAIRS_PER_SET = 256
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Each odd factor puts the hashes in an order of its own, of which a set's minhash is the first.
 DRAWS = np.random.default_rng(7).integers(1 << 63, size=2 * BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -64,76 +70,39 @@ def band_values(hashes: np.ndarray) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(row.tobytes()) for row in rows], np.uint64).view(np.int64)
 
 
-def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of shingles that stand in many documents, and in how many of a sample each stands."""
-
-    def hashes(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"shingle": np.concatenate([shingles(text) for text in frame["text"]])})
-
-    some = docs.select("text").sample(min(1.0, SAMPLE / max(1, docs.count())), seed=7)
-    counts = small_batches(some).mapInPandas(hashes, "shingle long").groupBy("shingle").agg(F.count("*").alias("n"))
-    found = counts.where(F.col("n") >= COMMON).toArrow()
-    names = found["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(names)
-    return names[order], found["n"].to_numpy()[order]
-
-
-def rarest(hashes: np.ndarray, common: tuple[np.ndarray, np.ndarray], similarity: int) -> np.ndarray:
-    """The first shingles of a set, common ones last, of which any set similar enough has one among its own first.
-
-    That holds for every order that is the same for all sets, so a sample will do for ``common``.
-    """
-    names, counts = common
-    seen = np.zeros(len(hashes), np.int64)
-    if len(names):
-        at = np.minimum(np.searchsorted(names, hashes.view(np.uint64)), len(names) - 1)
-        seen = np.where(names[at] == hashes.view(np.uint64), counts[at], 0)
-    shared = -(-similarity * len(hashes) // 100)  # at least so many are in both sets
-    return hashes[np.argsort(seen, kind="stable")[: len(hashes) - shared + 1]]
-
-
-def parities(hashes: np.ndarray) -> np.ndarray:
-    """Whether the number of shingles in each of 1024 buckets is odd, as bits.
-
-    Two sets differ in at least as many shingles as their parities do in bits.
-    """
-    odd = np.bincount(hashes & 1023, minlength=1024) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
-
-
-def sketches(docs: DataFrame, similarity: int) -> DataFrame:
-    """Per row of ``docs``: the size, a digest, and the band values, parities and rarest shingles of its shingle set."""
-    common = common_shingles(docs)
+def sketches(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs``: the size, a digest and the band values of its shingle set."""
 
     def batches(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             sets = [shingles(text) for text in frame["text"]]
-            bands = [band_values(s) if len(s) else None for s in sets]
             yield pd.DataFrame({
                 "doc_id": frame["doc_id"], "n_shingles": [len(s) for s in sets],
-                "digest": [xxhash.xxh3_128_hexdigest(s.tobytes()) for s in sets], "bands": bands,
-                "parities": [parities(s) for s in sets], "rare": [rarest(s, common, similarity) if len(s) else None for s in sets],
+                "digest": [xxhash.xxh3_128_hexdigest(s.tobytes()) for s in sets],
+                "bands": [band_values(s) if len(s) else None for s in sets],
             })
 
-    schema = "doc_id long, n_shingles long, digest string, bands array<long>, parities array<long>, rare array<long>"
+    schema = "doc_id long, n_shingles long, digest string, bands array<long>"
     return small_batches(docs).select("doc_id", "text").mapInPandas(batches, schema)
 
 
-def table_keys(nodes: DataFrame) -> DataFrame:
-    """(key, node, n_shingles, centrality) for each table in which a node may meet another.
+def met_nodes(nodes: DataFrame) -> DataFrame:
+    """(node, n_shingles, met, centrality) of each node that shares a band value with another.
 
-    A band value that only one node has can't bring it together with another, so
-    the pairs are formed from values that occur at least twice.
+    ``met`` holds the (band, value) pairs it shares, and ``centrality`` tells with how many nodes.
     """
     values = nodes.select("node", "n_shingles", F.posexplode("bands").alias("band", "value"))
     shared = values.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
-    side = lambda test: F.filter("met", lambda v: test(v["band"] < BANDS))
-    met = (
+    return (
         values.join(shared, ["band", "value"])
         .groupBy("node", "n_shingles")
         .agg(F.collect_list(F.struct("band", "value")).alias("met"), F.sum("n").alias("centrality"))
     )
+
+
+def table_keys(met: DataFrame) -> DataFrame:
+    """(key, node, n_shingles, centrality) for each table in which a node may meet another."""
+    side = lambda test: F.filter("met", lambda v: test(v["band"] < BANDS))
     return (
         met.select("node", "n_shingles", "centrality", F.explode(side(lambda left: left)).alias("left"),
                    side(lambda left: ~left).alias("right"))
@@ -160,9 +129,20 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(wanted, "doc_id").mapInPandas(batches, "node long, hashes array<long>")
 
 
+def with_sets(pairs: DataFrame, sets: DataFrame, end: str) -> DataFrame:
+    """``pairs`` with the set of the node in column ``end``. Sets needed very often are copied."""
+    often = pairs.groupBy(end).agg(F.ceil(F.count("*") / PAIRS_PER_SET).alias("copies")).where("copies > 1")
+    often = broadcast_if_small(store_rows(often), 16)
+    copies = F.coalesce("copies", F.lit(1))
+    dealt = pairs.join(often, end, "left").withColumn("copy", F.pmod(F.xxhash64("a", "b"), copies)).drop("copies")
+    copied = sets.toDF(end, f"set_{end}").join(often, end, "left")
+    copied = copied.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1))).drop("copies")
+    return dealt.join(copied, [end, "copy"]).drop("copy")
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets are similar enough."""
-    sized = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select(
+    sized = with_sets(with_sets(pairs, sets, "a"), sets, "b").select(
         "a", "b", F.size("set_a").alias("n_a"), F.size("set_b").alias("n_b"),
         F.size(F.array_intersect("set_a", "set_b")).alias("both"),
     )
@@ -190,10 +170,10 @@ def links_to_hubs(keys: DataFrame, sets: DataFrame, similarity: int) -> DataFram
             .selectExpr("key", "-hub.minus AS hub", "hub.n_shingles AS n_hub", "hub.component AS hub_component")
         )
         others = (apart["key"] == hubs["key"]) & (apart["component"] != hubs["hub_component"])
-        rest = cut_lineage(apart.join(hubs, others).drop(hubs["key"]))
+        rest = store_rows(apart.join(hubs, others).drop(hubs["key"]))
         pairs = rest.where(may_link("n_shingles", "n_hub", similarity))
         pairs = pairs.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-        found = cut_lineage(confirmed(pairs, sets, similarity))
+        found = store_rows(confirmed(pairs, sets, similarity))
         n_found = found.count()
         if not n_found:
             return components if components is not None else keys.sparkSession.createDataFrame([], "node long, component long")
@@ -212,40 +192,56 @@ def links_to_hubs(keys: DataFrame, sets: DataFrame, similarity: int) -> DataFram
         )
 
 
-def pairs_apart(nodes: DataFrame, components: DataFrame, similarity: int) -> DataFrame:
-    """(a, b): all pairs of nodes in different components that may be similar enough.
-
-    Under each shingle, the nodes outside its largest component are paired with all
-    others, so a large group is never paired with itself.
-    """
-    placed = nodes.join(components, "node", "left").select(
-        "node", "n_shingles", F.coalesce("component", "node").alias("component"), F.explode("rare").alias("shingle")
+def pairs_apart(sets: DataFrame, components: DataFrame, similarity: int) -> DataFrame:
+    """(a, b): every pair of nodes in different components that may be similar enough."""
+    placed = sets.join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "hashes")
+    held = placed.select("component", F.explode("hashes").alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("n_nodes"), F.min("component").alias("least"), F.max("component").alias("greatest")
     )
-    split = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
-    apart = cut_lineage(placed.join(split.where("least != greatest").select("shingle"), "shingle"))
-    largest = apart.groupBy("shingle").agg(F.mode("component", True).alias("largest"))
-    outside = apart.join(largest, "shingle").where("component != largest")
-    fits = f"100 * least(a.n_shingles, b.n_shingles) >= {similarity} * greatest(a.n_shingles, b.n_shingles)"
-    once = "a.component != b.component AND (b.component = a.largest OR a.node < b.node)"
-    met = outside.alias("a").join(apart.alias("b"), F.expr(f"a.shingle = b.shingle AND {once} AND {fits}"))
-    pairs = met.selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b").groupBy("a", "b").agg(F.count("*").alias("met"))
-    known = nodes.select("node", "n_shingles", "parities")
-    differ = "aggregate(zip_with(parities_a, parities_b, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)"
-    # Of n shingles, those of which a set similar enough may lack some come first, so more than one of them is shared.
-    both = f"ceil({similarity} * (n_a + n_b) / {100 + similarity})"
-    least_met = f"{both} - ceil({similarity} * greatest(n_a, n_b) / 100) + 1"
-    return (
-        pairs.join(known.toDF("a", "n_a", "parities_a"), "a").join(known.toDF("b", "n_b", "parities_b"), "b")
-        .where(f"met >= {least_met}").where(f"{100 + similarity} * {differ} <= {100 - similarity} * (n_a + n_b)").select("a", "b")
+    across = store_rows(held.where("least != greatest").select("shingle", "n_nodes"))
+    rare_first = F.array_sort(F.collect_list(F.struct("n_nodes", "shingle")))
+    ordered = (
+        sets.select("node", F.explode("hashes").alias("shingle")).join(broadcast_if_small(across, 16), "shingle")
+        .groupBy("node").agg(rare_first.alias("order"))
+        .join(placed.select("node", "component", F.size("hashes").alias("n")), "node")
     )
+    # Shingles that stay within a component come first in every order. Counted from 0, ``rank`` is the place in it.
+    inside = "n - size(order)"
+    last = f"n - ceil({similarity} * n / 100)"
+    early = ordered.where(f"{inside} <= {last}").selectExpr(
+        "node", "component", "n", f"{inside} AS inside", f"posexplode(slice(order, 1, int({last} - ({inside}) + 1))) AS (place, found)"
+    ).selectExpr("node", "component", "n", "inside + place AS rank", "found.shingle AS shingle")
+    early = store_rows(early)
+    largest = early.groupBy("shingle").agg(F.mode("component", True).alias("largest"))
+    early = early.join(largest, "shingle").withColumn("outside", F.expr("component != largest")).drop("largest")
+    # The smaller set of a pair has its first common shingle earlier than the larger one may have it.
+    step = lambda size: F.floor(F.log(size) / F.log(F.lit(SIZE_STEP)))
+    smaller = early.where(f"rank <= n - ceil({2 * similarity} * n / {100 + similarity})").withColumn("step", step(F.col("n")))
+    limits = early.selectExpr(
+        "*", f"ceil({similarity} * n / 100) AS low", f"least(n, floor((n - rank) * {100 + similarity} / {similarity} - n)) AS high"
+    )
+    larger = limits.where("low <= high").withColumn("step", F.explode(F.sequence(step(F.col("low")), step(F.col("high")))))
+    fits = "a.shingle = b.shingle AND a.step = b.step AND a.component != b.component AND a.n BETWEEN b.low AND b.high"
+    # A large component is never paired with itself.
+    pairs = [
+        smaller.where(one).alias("a").join(larger.where(other).alias("b"), F.expr(fits)).selectExpr("a.node AS a", "b.node AS b")
+        for one, other in (("outside", "true"), ("NOT outside", "outside"))
+    ]
+    return pairs[0].union(pairs[1]).selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def nodes_between(met: DataFrame, components: DataFrame) -> DataFrame:
+    """The nodes that share a band value with one of another component."""
+    values = met.select("node", F.explode("met").alias("value")).join(components, "node", "left")
+    placed = values.select("node", "value", F.coalesce("component", "node").alias("component"))
+    apart = placed.groupBy("value").agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
+    return placed.join(apart.where("least != greatest").select("value"), "value").select("node").distinct()
 
 
-def join_rest(docs: DataFrame, nodes: DataFrame, components: DataFrame, similarity: int) -> DataFrame:
+def join_rest(sets: DataFrame, met: DataFrame, components: DataFrame, similarity: int) -> DataFrame:
     """``components`` with every link between them that is still missing."""
-    pairs = cut_lineage(pairs_apart(nodes, components, similarity))
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = cut_lineage(shingle_sets(docs, nodes.join(ends, "node")))
-    found = cut_lineage(confirmed(pairs, sets, similarity))
+    sets = store_rows(sets.join(broadcast_if_small(store_rows(nodes_between(met, components)), 8), "node"))
+    found = store_rows(confirmed(store_rows(pairs_apart(sets, components, similarity)), sets, similarity))
     if found.isEmpty():
         return components
     return connected_components(found.toDF("src", "dst").union(components))
@@ -258,15 +254,14 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     words, or null, has no shingles and stays alone. Equal rows get equal results;
     other columns are ignored.
     """
-    sketched = cut_lineage(sketches(docs, similarity))
-    nodes = cut_lineage(
+    sketched = store_rows(sketches(docs))
+    nodes = store_rows(
         sketched.where("n_shingles > 0").groupBy("digest")
-        .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
-             F.first("parities").alias("parities"), F.first("rare").alias("rare"))
+        .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
     )
-    keys = cut_lineage(table_keys(nodes))
-    sets = cut_lineage(shingle_sets(docs, nodes.join(keys.select("node").distinct(), "node")))
-    linked = join_rest(docs, nodes, links_to_hubs(keys, sets, similarity), similarity)
+    met = store_rows(met_nodes(nodes))
+    sets = store_rows(shingle_sets(docs, nodes.join(met.select("node"), "node")))
+    linked = join_rest(sets, met, links_to_hubs(store_rows(table_keys(met)), sets, similarity), similarity)
     components = nodes.select("digest", "node").join(linked, "node", "left")
     return sketched.join(components, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id")
@@ -285,8 +280,8 @@ def keep_one_of_each(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame
     key = F.to_json(F.struct("doc_id", F.sha2("text", 256).alias("version")))
     keyed = docs.withColumn("_key", key)
     order = keyed.groupBy("_key").agg(F.min("doc_id").alias("id")).sort(F.asc_nulls_last("id"), "_key")
-    numbers = cut_lineage(order.select("_key", F.monotonically_increasing_id().alias("_number")))
-    numbered = cut_lineage(keyed.join(numbers, "_key").dropDuplicates(["_number"]))
+    numbers = store_rows(order.select("_key", F.monotonically_increasing_id().alias("_number")))
+    numbered = store_rows(keyed.join(numbers, "_key").dropDuplicates(["_number"]))
     dropped = copies(numbered.select(F.col("_number").alias("doc_id"), "text"), similarity)
     return numbered.join(dropped.toDF("_number"), "_number", "left_anti").select(docs.columns)
 
@@ -294,7 +289,7 @@ def keep_one_of_each(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame
 def copies(docs: DataFrame, similarity: int) -> DataFrame:
     """The doc_id of each document that has a near duplicate with a smaller one."""
     found = near_duplicates(docs, similarity)
-    dropped = cut_lineage(found.where("doc_id != component_id").select("doc_id").distinct())
+    dropped = store_rows(found.where("doc_id != component_id").select("doc_id").distinct())
     return broadcast_if_small(dropped, 16)
 
 
