@@ -200,7 +200,8 @@ def scan(text: str | None) -> tuple:
     begins = word & ~np.concatenate([[False], word[:-1]]) if len(word) else word
     searched = PLACES.items() if b"license" in data else ()
     places = [(label, m.start()) for label, pattern in searched for m in pattern.finditer(data)]
-    at = [int(np.count_nonzero(begins[:start])) for _, start in places]
+    number = np.cumsum(begins) if places else None
+    at = [int(number[start]) - 1 for _, start in places]  # a place begins with a word
     base = sorted({label for label, _ in places})
     found = signature_findings(data.decode())
     labels = sorted({*base, *(f[0] for f in found)})

@@ -77,7 +77,7 @@ def completed(parts: DataFrame) -> DataFrame:
     weak = parts.where("weak").withColumn("cell", cells(f"greatest(0, start - {SCOPE})", f"end + {SCOPE}")).alias("w")
     other = parts.withColumn("cell", cells("start", "end")).alias("o")
     near = F.expr(f"""
-        w.doc_id = o.doc_id AND w.version = o.version AND w.cell = o.cell AND w.secret != o.secret
+        w.doc_id <=> o.doc_id AND w.version = o.version AND w.cell = o.cell AND w.secret != o.secret
         AND o.start <= w.end + {SCOPE} AND w.start <= o.end + {SCOPE}
     """)
     return weak.join(other, near, "left_semi").drop("cell").distinct()
@@ -99,7 +99,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("kind", "start", "end")).alias("spans"))
     )
     none = F.array().cast(SPANS)
-    return scanned.join(spans, ["doc_id", "version"], "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
+    same = F.expr("t.doc_id <=> s.doc_id AND t.version = s.version")
+    return scanned.alias("t").join(spans.alias("s"), same, "left").select("t.doc_id", F.coalesce("spans", none).alias("spans"))
 
 
 def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def archive_records(pages: DataFrame) -> DataFrame:
         F.when(revisit, "WARC-Type: revisit").otherwise("WARC-Type: response"),
         F.concat(F.lit("WARC-Record-ID: "), name("page_id")),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"\s", "%20")),
-        F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), name("holder"))),
         F.when(revisit, F.lit(f"WARC-Profile: {IDENTICAL}")),
@@ -115,9 +115,12 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[ArchiveFile]:
         store, root = fs.FileSystem.from_uri(self.path)
         found = store.get_file_info(fs.FileSelector(root, recursive=True))
-        return [ArchiveFile(i.path) for i in found if i.is_file and i.size and i.base_name[0] not in "._"]
+        files = [ArchiveFile(i.path) for i in found if i.is_file and i.size and i.base_name[0] not in "._"]
+        return files or [ArchiveFile("")]  # Spark reads at least one partition
 
     def read(self, partition: ArchiveFile) -> Iterator[tuple]:
+        if not partition.path:
+            return
         store, _ = fs.FileSystem.from_uri(self.path)
         with io.BufferedReader(store.open_input_file(partition.path), 1 << 20) as file:
             while line := file.readline():
