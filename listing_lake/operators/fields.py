@@ -50,7 +50,7 @@ def card_fields(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> Da
         R.price_text(nodes, profile).alias("price"),
         R.area_text(nodes, profile).alias("area"),
         R.location_text(nodes, profile).alias("location"),
-        R.rooms_from_label(nodes).alias("label_rooms"),
+        R.rooms_from_label(nodes, profile).alias("label_rooms"),
         F.concat(looked_up.cast("string"), F.lit(" camere")).alias("lookup_rooms"),
         F.when(record["rooms"] != R.MISSING, record["rooms"]).alias("rooms"),
         record["rooms_source"].alias("rooms_source"),

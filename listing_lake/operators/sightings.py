@@ -11,6 +11,8 @@ where the contract allows, that window runs over one row per url and run.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -300,13 +302,11 @@ def listing_history(ingested: DataFrame) -> DataFrame:
     )
 
 
-OFFER_MARK = "/ro/oferta/"
-
-
-def url_variants(ingested: DataFrame) -> DataFrame:
+def url_variants(ingested: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Slugs that occur under two or more url spellings, with the spellings sorted."""
-    rows = ingested.where(F.col("url").contains(OFFER_MARK)).select(
-        F.regexp_extract("url", r"/ro/oferta/([^?#/]*)", 1).alias("slug"), "url"
+    mark = profile.offer_prefix.removeprefix(profile.origin)
+    rows = ingested.where(F.col("url").contains(mark)).select(
+        F.regexp_extract("url", re.escape(mark) + "([^?#/]*)", 1).alias("slug"), "url"
     )
     distinct = rows.distinct()
     out = distinct.groupBy("slug").agg(F.array_sort(F.collect_list("url")).alias("urls"))
