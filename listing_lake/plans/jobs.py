@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from listing_lake.operators import archive, bronze, pages, records, repair as rep, silver as sil
 from listing_lake.profile import DEFAULT_PROFILE, SiteProfile
 from listing_lake.schemas import RECORD_COLUMNS
-from listing_lake.session import cut_lineage
+from listing_lake.session import cut_lineage, store_rows
 from listing_lake.sources import files
 
 
@@ -182,6 +182,52 @@ def end_to_end_refresh(
     return result
 
 
+REFRESHED = "run_id long, n_batch long, n_added long, n_fixed long, n_expired long, n_stored long, n_clean long, table_version int"
+
+
+def scheduled_refresh(search_pages: DataFrame, detail_pages: DataFrame, stored: DataFrame, root: str) -> DataFrame:
+    """Refresh the tables below ``root`` by every run not processed yet, in order; return a row per run processed so far.
+
+    Each run folds its pages into the table that the run before it left (``stored`` for the
+    first), repairs the result from the detail pages fetched until the next run, and builds
+    Silver. The list of finished runs is written last and names the table version that each
+    left, so after a failure the next call goes on with the run that failed. Both layers
+    are published after the last run.
+    """
+    spark = stored.sparkSession
+    table, finished = files.SnapshotStore(spark, f"{root}/bronze"), files.SnapshotStore(spark, f"{root}/runs")
+    before = finished.read()
+    done = [row.asDict() for row in before.sort("run_id").collect()] if before is not None else []  # one row a run
+    starts = search_pages.groupBy("run_id").agg(F.min("fetched_at").alias("start")).sort("run_id").collect()
+    todo = [k for k, run in enumerate(starts) if not done or run["run_id"] > done[-1]["run_id"]]
+    if not todo:
+        return spark.createDataFrame(done, REFRESHED).drop("table_version")
+    version = done[-1]["table_version"] if done else table.write(bronze.keep_last(bronze.stored_rows(stored)))
+    new_pages = search_pages.where(F.col("run_id") >= starts[todo[0]]["run_id"])
+    batches = cut_lineage(bronze.batch_rows(ingest_batch(new_pages)))
+    for k in todo:
+        run, base = starts[k], table.read(version)
+        batch = batches.where(F.col("arrival.run_id") == run["run_id"])
+        loaded = store_rows(bronze.upsert(base, batch))
+        fetched = detail_pages.where(F.col("fetched_at") >= run["start"])
+        if k + 1 < len(starts):
+            fetched = fetched.where(F.col("fetched_at") < starts[k + 1]["start"])
+        outcomes = store_rows(rep.latest_outcomes(loaded, fetched))
+        version = table.write(rep.repair(loaded, outcomes))
+        silver = f"{root}/silver/v={version}"
+        sil.silver_table(table.read(version)).write.parquet(silver)
+        load, repaired = bronze.load_stats(base, batch).first(), rep.repair_stats(loaded, outcomes).first()
+        done.append({
+            "run_id": run["run_id"], "n_batch": load["batch_rows"], "n_added": load["added"], "n_fixed": repaired["fixed"],
+            "n_expired": repaired["expired"], "n_stored": repaired["remaining"], "n_clean": spark.read.parquet(silver).count(),
+            "table_version": version,
+        })
+        finished.write(spark.createDataFrame(done, REFRESHED).coalesce(1))
+    files.publish_frame(table.read(version).select(*RECORD_COLUMNS), f"{root}/published", "listings", "bronze")
+    files.publish_frame(spark.read.parquet(silver), f"{root}/published", "listings", "silver")
+    return finished.read().drop("table_version")
+
+
 def read_gold(store: files.SnapshotStore) -> DataFrame | None:
     """The Gold table: for each run the rows of the last version that holds it."""
     every = store.read_all()

@@ -294,6 +294,11 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.table
 
 
+def scheduled_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "scheduled-refresh")
+    return jobs.scheduled_refresh(_pages(spark, tables_dir), _details(spark, tables_dir), _snapshot(spark, tables_dir), root)
+
+
 # ---------------------------------------------------------------- market
 
 

@@ -135,3 +135,31 @@ def test_hours_close_and_late_pages_are_counted_apart(spark, tmp_path):
     }
     assert sizes == [2, 1, 2, 2]  # hours stay in the state only until they close
     assert spark.read.parquet(f"{tmp_path}/late").count() == 2
+
+
+def test_a_scheduled_refresh_goes_on_where_it_stopped(spark, sf_mid, tmp_path, monkeypatch):
+    pages, details, listings = (read(spark, sf_mid) for read in (tables.search_pages, tables.detail_pages, tables.listing_snapshot))
+    whole = jobs.scheduled_refresh(pages, details, listings, f"{tmp_path}/whole").sort("run_id").collect()
+    start = bronze.keep_last(bronze.stored_rows(listings)).count()
+    for row in whole:
+        start += row.n_added - row.n_expired
+        assert row.n_stored == start and 0 < row.n_clean <= start
+    silver_table, calls = jobs.sil.silver_table, []
+
+    def fails_the_second_time(table):
+        calls.append(table)
+        if len(calls) == 2:
+            raise OSError("disk full")
+        return silver_table(table)
+
+    monkeypatch.setattr(jobs.sil, "silver_table", fails_the_second_time)
+    with pytest.raises(OSError):
+        jobs.scheduled_refresh(pages, details, listings, f"{tmp_path}/parts")
+    assert files.SnapshotStore(spark, f"{tmp_path}/parts/runs").read().count() == 1
+    again = jobs.scheduled_refresh(pages, details, listings, f"{tmp_path}/parts").sort("run_id").collect()
+    assert again == whole and len(calls) == len(whole) + 1
+    last = lambda root: sorted(files.SnapshotStore(spark, f"{tmp_path}/{root}/bronze").read().collect(), key=str)
+    assert last("parts") == last("whole")
+    versions = files.SnapshotStore(spark, f"{tmp_path}/whole/bronze").versions()
+    assert jobs.scheduled_refresh(pages, details, listings, f"{tmp_path}/whole").sort("run_id").collect() == whole
+    assert files.SnapshotStore(spark, f"{tmp_path}/whole/bronze").versions() == versions
