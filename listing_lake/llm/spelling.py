@@ -167,6 +167,22 @@ def near_counts(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(parts)
 
 
+def scan_blocks(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``near_counts`` of a sorted list that comes in frames, some of which may be empty; no block is cut."""
+    held: list[pd.DataFrame] = []
+    for frame in frames:
+        if frame.empty:
+            continue
+        held.append(frame)
+        if sum(map(len, held)) >= ROWS and held[0]["block"].iloc[0] != frame["block"].iloc[-1]:
+            rows = pd.concat(held)
+            whole = rows["block"].to_numpy() != rows["block"].iloc[-1]  # the last block may go on
+            yield near_counts(rows[whole])
+            held = [rows[~whole]]
+    if held:
+        yield near_counts(pd.concat(held))
+
+
 def near_words(vocabulary: DataFrame) -> DataFrame:
     """(id, n_near, best_n, best) of each word that has near words: their number and the most frequent of them."""
 
@@ -180,24 +196,12 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["block", "stretch", "mark", "id", "n"])
 
-    def scan(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for frame in frames:
-            held.append(frame)
-            if sum(map(len, held)) >= ROWS and held[0]["block"].iloc[0] != frame["block"].iloc[-1]:
-                rows = pd.concat(held)
-                whole = rows["block"].to_numpy() != rows["block"].iloc[-1]  # the last block may go on
-                yield near_counts(rows[whole])
-                held = [rows[~whole]]
-        if held:
-            yield near_counts(pd.concat(held))
-
     # A word of n letters goes to about 2 * n / STRETCH blocks.
     dealt = vocabulary.select("id", "word", "n").mapInArrow(
         deal, "block binary, stretch binary, mark long, id long, n long"
     )
     lists = dealt.repartition("block").sortWithinPartitions("block", "stretch")
-    parts = lists.mapInPandas(scan, "id long, n_near long, best_n long, minus_best long")
+    parts = lists.mapInPandas(scan_blocks, "id long, n_near long, best_n long, minus_best long")
     best = F.max(F.struct("best_n", "minus_best"))
     return parts.groupBy("id").agg(F.sum("n_near").alias("n_near"), best.alias("best")).select(
         "id", "n_near", F.col("best.best_n").alias("best_n"), (-F.col("best.minus_best")).alias("best")

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from listing_lake.llm import language, spelling, whitening
@@ -92,6 +93,17 @@ def test_spelling_variants_against_all_pairs(spark):
     assert any(form[a] and form[form[a]] for a in n) and spelling.spelling_variants(frame(spark, ODD)).isEmpty()
 
 
+def test_near_words_of_a_list_with_empty_frames(monkeypatch):
+    monkeypatch.setattr(spelling, "ROWS", 2)
+    words = [b"abcdef", b"abcdeg", b"uvwxyz"]
+    rows = [(*place, i, 5) for i, word in enumerate(words) for place in spelling.blocks(word)]
+    dealt = pd.DataFrame(rows, columns=["block", "stretch", "mark", "id", "n"]).sort_values(["block", "stretch"])
+    empty = dealt.iloc[:0]
+    found = pd.concat(spelling.scan_blocks([empty, dealt.iloc[:3], empty, dealt.iloc[3:], empty]))
+    assert found.groupby("id")["n_near"].sum().to_dict() == {0: 1, 1: 1}
+    assert list(spelling.scan_blocks([empty])) == []
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up languages, told apart by their syllables.
     syllables = {"xa": ["ba", "lo", "mi", "ten", "è"], "xb": ["sch", "un", "lo", "ge", "ten"], "xc": ["жи", "ба", "ло", "ми"]}
