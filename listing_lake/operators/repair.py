@@ -67,14 +67,18 @@ def classify(rooms_rows: DataFrame) -> DataFrame:
     )
 
 
+def only_ok_bodies(detail: DataFrame) -> DataFrame:
+    """``detail`` without the bodies of failed responses, which need no parsing."""
+    return detail.withColumn("html", F.when(J.is_ok(F.col("status")), F.col("html")))
+
+
 def detail_outcome(detail: DataFrame) -> DataFrame:
     """One row per distinct (url, fetched_at): status, outcome, rooms and its source.
 
     Rows equal in (url, fetched_at) are equal whole, so repeats are removed
     after classification, on rows without HTML. Only successful responses are parsed.
     """
-    useful = detail.withColumn("html", F.when(J.is_ok(F.col("status")), F.col("html")))
-    return classify(detail_rooms(useful)).dropDuplicates(["url", "fetched_at"])
+    return classify(detail_rooms(only_ok_bodies(detail))).dropDuplicates(["url", "fetched_at"])
 
 
 def only_responses(detail: DataFrame, wanted: DataFrame) -> DataFrame:

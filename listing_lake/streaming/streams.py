@@ -1,9 +1,10 @@
 """Structured Streaming jobs over folders of captured page files.
 
 Captured pages arrive as Parquet files in a folder; each job reads the folder
-with ``readStream`` (declared schema, ``maxFilesPerTrigger``) and keeps a
-checkpoint, so a stopped job resumes where it left off and a file is never
-processed twice.
+with ``readStream`` (declared schema) and keeps a checkpoint, so a stopped job
+resumes where it left off and a file is never processed twice. A micro-batch
+takes files up to BATCH_BYTES, or as many as ``files_per_trigger`` says: each has
+a fixed cost, so one per file would take minutes for many small files.
 
 Two kinds of state are used:
 
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listing_lake import schemas
 from listing_lake.functions.json_rules import fetch_state
@@ -32,21 +34,21 @@ from listing_lake.schemas import ARRIVAL_COLUMNS
 from listing_lake.session import cut_lineage
 from listing_lake.sources.files import BucketedTable, SnapshotStore, path_exists
 
+#: Size of the files that one micro-batch takes.
+BATCH_BYTES = 256 << 20
 
-def page_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(schemas.SEARCH_PAGES)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
 
+def _files(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int | None) -> DataFrame:
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    return spark.readStream.schema(schema).option(*limit).parquet(folder)
+
+
+def page_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    return _files(spark, folder, schemas.SEARCH_PAGES, files_per_trigger)
 
-def detail_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(schemas.DETAIL_PAGES)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+
+def detail_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    return _files(spark, folder, schemas.DETAIL_PAGES, files_per_trigger)
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -83,7 +85,7 @@ def incremental_ingest(
     pages_folder: str,
     root: str,
     stored: DataFrame | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     profile: SiteProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """Fold page files into the Bronze table under ``root``, one merge per micro-batch.
@@ -128,7 +130,7 @@ def _merge_counts(store: SnapshotStore, keys: list[str]):
     return _foreach_versioned(store, step)
 
 
-def stream_page_health(spark: SparkSession, pages_folder: str, root: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_page_health(spark: SparkSession, pages_folder: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Running page counts and bytes per (run_id, fetch_state); exact repeats count once."""
     pages = page_stream(spark, pages_folder, files_per_trigger)
     distinct = pages.select(
@@ -145,29 +147,23 @@ def stream_page_health(spark: SparkSession, pages_folder: str, root: str, files_
     return store.read()
 
 
-def stream_detail_outcomes(spark: SparkSession, detail_folder: str, root: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_detail_outcomes(spark: SparkSession, detail_folder: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Running counts of distinct responses and distinct urls per outcome.
 
-    Two counters share the source: responses deduplicated on (url, fetched_at),
-    and (outcome, url) pairs deduplicated for the url count.
+    A response gives two rows: one that is distinct by (url, fetched_at) and one that
+    is distinct by (url, outcome). So one stream reads and classifies each page once.
     """
-    classified = rep.classify(rep.detail_rooms(detail_stream(spark, detail_folder, files_per_trigger)))
-    responses = classified.dropDuplicates(["url", "fetched_at"]).groupBy("outcome").agg(
-        F.count(F.lit(1)).cast("long").alias("n_responses")
-    )
-    urls = classified.select("outcome", "url").dropDuplicates(["outcome", "url"]).groupBy("outcome").agg(
-        F.count(F.lit(1)).cast("long").alias("n_urls")
+    classified = rep.classify(rep.detail_rooms(rep.only_ok_bodies(detail_stream(spark, detail_folder, files_per_trigger))))
+    response = F.struct("fetched_at", F.lit(None).cast("string").alias("url_outcome"))
+    url = F.struct(F.lit(None).cast("timestamp").alias("fetched_at"), F.col("outcome").alias("url_outcome"))
+    counted = classified.select("outcome", "url", F.inline(F.array(response, url))).dropDuplicates(["url", "fetched_at", "url_outcome"])
+    counts = counted.groupBy("outcome").agg(
+        F.count_if(F.col("url_outcome").isNull()).alias("n_responses"), F.count("url_outcome").alias("n_urls")
     )
-    r_store = SnapshotStore(spark, f"{root}/outcome_responses")
-    u_store = SnapshotStore(spark, f"{root}/outcome_urls")
-    _run(responses.writeStream.outputMode("update").foreachBatch(_merge_counts(r_store, ["outcome"])),
-         f"{root}/_checkpoint_responses")
-    _run(urls.writeStream.outputMode("update").foreachBatch(_merge_counts(u_store, ["outcome"])),
-         f"{root}/_checkpoint_urls")
-    r, u = r_store.read(), u_store.read()
-    if r is None:
-        return spark.createDataFrame([], "outcome string, n_responses bigint, n_urls bigint")
-    return r.join(u, "outcome", "left").select("outcome", "n_responses", F.coalesce("n_urls", F.lit(0)).alias("n_urls"))
+    store = SnapshotStore(spark, f"{root}/outcomes")
+    _run(counts.writeStream.outputMode("update").foreachBatch(_merge_counts(store, ["outcome"])), f"{root}/_checkpoint_outcomes")
+    out = store.read()
+    return out if out is not None else spark.createDataFrame([], "outcome string, n_responses bigint, n_urls bigint")
 
 
 HOURS = "hour_start timestamp, fetch_state string, n_pages bigint, n_late bigint"
@@ -234,7 +230,7 @@ def _sighting_step(root: str, profile: SiteProfile, merge):
 
 
 def stream_new_listings(
-    spark: SparkSession, pages_folder: str, root: str, stored: DataFrame, files_per_trigger: int = 1,
+    spark: SparkSession, pages_folder: str, root: str, stored: DataFrame, files_per_trigger: int | None = None,
     profile: SiteProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """First sighting of every url the stored table never held, kept current as crawls stream in."""
@@ -284,7 +280,7 @@ def price_alerts(priced: DataFrame) -> DataFrame:
 
 
 def stream_price_alerts(
-    spark: SparkSession, pages_folder: str, root: str, files_per_trigger: int = 1,
+    spark: SparkSession, pages_folder: str, root: str, files_per_trigger: int | None = None,
     profile: SiteProfile = DEFAULT_PROFILE,
 ) -> DataFrame:
     """Price-drop alerts, kept equal to the batch answer as crawls stream in (late ones included).
@@ -318,7 +314,7 @@ def stream_price_alerts(
 
 
 def incremental_repair(
-    spark: SparkSession, detail_folder: str, root: str, stored: DataFrame, files_per_trigger: int = 1
+    spark: SparkSession, detail_folder: str, root: str, stored: DataFrame, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Repair ``stored`` from detail files as they stream in; one version per micro-batch.
 
