@@ -22,7 +22,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.llm.common import read_table, small_batches
+from listing_lake.llm.common import read_table
+from listing_lake.session import small_batches
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's training text was split into pre-tokens.

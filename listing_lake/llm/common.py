@@ -7,12 +7,6 @@ from pyspark.sql import functions as F
 
 from listing_lake.sources.tables import table_path
 
-#: Arrow batches handed to Python workers stay small, since one text may be megabytes long.
-BATCH_CONF = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "200",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
-}
-
 #: A side is broadcast only when its rows, counted first, take no more than this many bytes.
 BROADCAST_BYTES = 32 << 20
 
@@ -24,13 +18,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def small_batches(df: DataFrame) -> DataFrame:
-    """Bound the Arrow batches of the Python steps that follow."""
-    for key, value in BATCH_CONF.items():
-        df.sparkSession.conf.set(key, value)
-    return df
-
-
 def broadcast_if_small(df: DataFrame, row_bytes: F.Column | int) -> DataFrame:
     """``df`` marked for broadcast when its summed ``row_bytes`` stay below BROADCAST_BYTES.
 

@@ -18,7 +18,8 @@ import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from listing_lake.llm.common import read_table, small_batches
+from listing_lake.llm.common import read_table
+from listing_lake.session import small_batches
 
 #: (bytes from, lowest ratio, highest ratio) of compressed to plain size; shorter text isn't judged.
 BANDS = [(200, 0.22, 0.95), (500, 0.25, 0.85), (1000, 0.22, 0.80), (4000, 0.18, 0.75), (16000, 0.14, 0.75)]

@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listing_lake.llm.common import read_table, small_batches
+from listing_lake.llm.common import read_table
+from listing_lake.session import small_batches
 
 #: N-grams in a profile.
 RANKS = 400

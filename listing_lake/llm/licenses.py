@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.llm.common import read_table, small_batches
+from listing_lake.llm.common import read_table
+from listing_lake.session import small_batches
 
 #: Phrases that always count, wherever their words stand in a row.
 PHRASES = {

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from listing_lake.llm.common import broadcast_if_small, read_table, small_batches
-from listing_lake.session import store_rows
+from listing_lake.llm.common import broadcast_if_small, read_table
+from listing_lake.session import small_batches, store_rows
 
 GUARANTEE, NOISE = 50, 25
 

@@ -31,9 +31,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.llm.common import broadcast_if_small, read_table, small_batches
+from listing_lake.llm.common import broadcast_if_small, read_table
 from listing_lake.operators.similar import connected_components
-from listing_lake.session import store_rows
+from listing_lake.session import small_batches, store_rows
 
 WIDTH = 5
 #: Links have 100 * intersection >= similarity * union, by default with this one.

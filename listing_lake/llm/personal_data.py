@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.llm.common import SPANS, read_table, small_batches, span_text
+from listing_lake.llm.common import SPANS, read_table, span_text
+from listing_lake.session import small_batches
 
 KINDS = ["email", "ip", "card", "phone"]
 Span = tuple[str, int, int]

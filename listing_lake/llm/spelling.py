@@ -30,8 +30,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.llm.common import read_table, small_batches
-from listing_lake.session import cut_lineage
+from listing_lake.llm.common import read_table
+from listing_lake.session import cut_lineage, small_batches
 
 MIN_LETTERS, MIN_COUNT, RATIO = 6, 5, 5
 STRETCH = 3

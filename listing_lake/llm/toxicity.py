@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from listing_lake.llm.common import broadcast_if_small, read_table, small_batches
-from listing_lake.session import cut_lineage
+from listing_lake.llm.common import broadcast_if_small, read_table
+from listing_lake.session import cut_lineage, small_batches
 
 #: The model is fitted on at most this many labelled rows, chosen by a hash of their ids.
 TRAINING_ROWS = 20_000

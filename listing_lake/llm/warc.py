@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 from pyspark.sql.types import StructType
 
-from listing_lake.llm.common import broadcast_if_small, read_table, small_batches
-from listing_lake.session import cut_lineage, new_work_dir
+from listing_lake.llm.common import broadcast_if_small, read_table
+from listing_lake.session import cut_lineage, new_work_dir, small_batches
 
 #: Smaller payloads are stored again rather than referred to.
 REVISIT_BYTES = 1000
