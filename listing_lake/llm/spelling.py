@@ -176,7 +176,8 @@ def scan_blocks(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held.append(frame)
         if sum(map(len, held)) >= ROWS and held[0]["block"].iloc[0] != frame["block"].iloc[-1]:
             rows = pd.concat(held)
-            whole = rows["block"].to_numpy() != rows["block"].iloc[-1]  # the last block may go on
+            # The last block may go on. Numpy would drop zeros at the end of its bytes, so pandas compares them.
+            whole = (rows["block"] != rows["block"].iloc[-1]).to_numpy()
             yield near_counts(rows[whole])
             held = [rows[~whole]]
     if held:

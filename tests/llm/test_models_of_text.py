@@ -104,6 +104,14 @@ def test_near_words_of_a_list_with_empty_frames(monkeypatch):
     assert list(spelling.scan_blocks([empty])) == []
 
 
+def test_a_block_that_ends_in_a_zero_byte_is_not_cut(monkeypatch):
+    monkeypatch.setattr(spelling, "ROWS", 2)
+    entries = [(b"a", b"xyz", 0, 1, 5), (b"b\0", b"abc", 0, 2, 5), (b"b\0", b"abd", 0, 3, 9), (b"c", b"abc", 0, 4, 5)]
+    rows = pd.DataFrame(entries, columns=["block", "stretch", "mark", "id", "n"])
+    found = pd.concat(spelling.scan_blocks([rows.iloc[:2], rows.iloc[2:]]))
+    assert sorted(found[["id", "n_near", "best_n"]].itertuples(index=False, name=None)) == [(2, 1, 9), (3, 1, 5)]
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up languages, told apart by their syllables.
     syllables = {"xa": ["ba", "lo", "mi", "ten", "è"], "xb": ["sch", "un", "lo", "ge", "ten"], "xc": ["жи", "ба", "ло", "ми"]}
