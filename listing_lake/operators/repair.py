Search each detail page once per script in detail_source_agreement

Symptom: detail_source_agreement took 1545 CPU seconds per GB of detail pages, nearly all in the one stage that reads them.
Evidence: The plan held the script search 18 times: the room rules read a script several times, and the filter on both counts was moved below them and computed everything again.
Fix: detail_rooms takes the two scripts out as columns first, and the filter stays behind a generator. The plan now searches a page once for each script.
Effect: at 1 GB of input CPU 781 -> 422 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 68 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4240 -> 1832 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 2.23 GB, longest task 142 -> 66 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 777 -> 415 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 68 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -35,13 +35,24 @@ WANTED_BYTES = 64 << 20
 
 
 def detail_rooms(detail: DataFrame) -> DataFrame:
-    """Each response with the room text of its two embedded sources (html dropped)."""
-    return detail.select(
+    """Each response with the room text of its two embedded sources (html dropped).
+
+    The scripts are columns of their own, as the room rules read them several times and
+    would search the whole page each time.
+    """
+    scripts = detail.select(
+        "url",
+        "fetched_at",
+        "status",
+        J.next_data_script(F.col("html")).alias("next_data"),
+        J.ld_json_script(F.col("html")).alias("ld_json"),
+    )
+    return scripts.select(
         "url",
         "fetched_at",
         "status",
-        J.detail_rooms_next_data(J.next_data_script(F.col("html"))).alias("next_data_rooms"),
-        J.detail_rooms_json_ld(J.ld_json_script(F.col("html"))).alias("json_ld_rooms"),
+        J.detail_rooms_next_data(F.col("next_data")).alias("next_data_rooms"),
+        J.detail_rooms_json_ld(F.col("ld_json")).alias("json_ld_rooms"),
     )
 
 
@@ -276,8 +287,11 @@ def backlog_age(queue: DataFrame, outcomes: DataFrame, as_of: datetime | None) -
 def detail_source_agreement(detail: DataFrame) -> DataFrame:
     """Ok responses where both embedded sources give rooms: both values and whether they agree."""
     ok = detail.where(J.is_ok(F.col("status")))
-    rooms = detail_rooms(ok).where(F.col("next_data_rooms").isNotNull() & F.col("json_ld_rooms").isNotNull())
-    out = rooms.select(
+    # Spark would move a filter on computed columns below them and compute them twice, but not below a generator.
+    pair = F.inline(F.array(F.struct("next_data_rooms", "json_ld_rooms")))
+    rooms = detail_rooms(ok).select("url", "fetched_at", pair)
+    both = rooms.where(F.col("next_data_rooms").isNotNull() & F.col("json_ld_rooms").isNotNull())
+    out = both.select(
         "url",
         "fetched_at",
         as_int("next_data_rooms").alias("next_data_rooms"),

@@ -9,8 +9,9 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from listing_lake.functions import html_cards, json_rules
+from listing_lake.operators import repair
 from listing_lake.plans import jobs
-from listing_lake.schemas import RECORD_COLUMNS, SEARCH_PAGES
+from listing_lake.schemas import DETAIL_PAGES, RECORD_COLUMNS, SEARCH_PAGES
 from listing_lake.sources.files import SnapshotStore
 
 
@@ -50,6 +51,36 @@ def test_detail_rooms_from_both_sources(spark):
     assert value(spark, linked, data=graph(extra)) == "6 camere"
 
 
+def detail_html(shown, linked) -> str:
+    """A made-up detail page whose two embedded sources give these room counts."""
+    ad = {"props": {"pageProps": {"ad": {"characteristics": [{"key": "rooms_num", "value": shown}]}}}}
+    return (
+        f'<script type="application/ld+json">{json.dumps({"@graph": [{"numberOfRooms": linked}]})}</script>'
+        f'<p>Flat</p><script id="__NEXT_DATA__">{json.dumps(ad)}</script>'
+    )
+
+
+def test_room_sources_are_compared_where_both_give_a_count(spark):
+    at, same = datetime(2024, 3, 4, 7), detail_html("3", 3)
+    pages = [
+        ("same", at, 200, same), ("same", at, 200, same), ("redirected", at, 302, detail_html("03", 3)),
+        ("other", at, 200, detail_html("2", 3)), ("unread", at, 200, detail_html("\u0663", 3)),
+        ("one", at, 200, detail_html(None, 3)), ("one", at, 200, detail_html("3", None)), ("empty", at, 200, None),
+        ("blank", at, 200, ""), ("gone", at, 410, same), ("lost", at, None, same), (None, None, 200, same),
+    ]
+    got = repair.detail_source_agreement(spark.createDataFrame(pages, DETAIL_PAGES))
+    assert {tuple(r) for r in got.collect()} == {
+        ("same", at, 3, 3, True), ("redirected", at, 3, 3, True), ("other", at, 2, 3, False),
+        ("unread", at, None, 3, None), (None, None, 3, 3, True),
+    }
+    assert got.count() == 5
+
+
+def test_room_sources_are_compared_by_one_search_of_the_page_each(spark):
+    plan = repair.detail_source_agreement(spark.createDataFrame([], DETAIL_PAGES))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 2
+
+
 def test_cards_with_links_and_deep_nesting():
     html = '<article><a href="/x"> One <b>two</b></a><p>three' + "<i>" * 100_000 + "end"
     card = html_cards.parse_page(html)["cards"][0]
