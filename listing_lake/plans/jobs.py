@@ -10,8 +10,11 @@ what was written, so callers see exactly the stored data.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.operators import archive, bronze, pages, records, repair as rep, silver as sil
@@ -185,6 +188,26 @@ def end_to_end_refresh(
 REFRESHED = "run_id long, n_batch long, n_added long, n_fixed long, n_expired long, n_stored long, n_clean long, table_version int"
 
 
+def _fetched_between(start: datetime, *end: datetime) -> Column:
+    """Whether a response was fetched from ``start`` on and, if there is an ``end``, before it."""
+    return reduce(lambda span, t: span & (F.col("fetched_at") < t), end, F.col("fetched_at") >= start)
+
+
+def _repair_responses(rows: DataFrame, detail_pages: DataFrame, spans: dict[int, Column]) -> DataFrame:
+    """The detail pages that the repairs of several runs can need, so that all of them are searched once, not for each run.
+
+    These are the latest response in each run's span of time to any url that lacks a room
+    count in ``rows``, which hold the stored table and all new batches.
+    """
+    urls = rep.missing_rooms(rows).where(rep.has_usable_url()).select("url").distinct()
+    recent = detail_pages.where(reduce(or_, spans.values()))
+    # Spans may overlap if crawls do, so a response can belong to several.
+    within = F.explode(F.array_compact(F.array(*[F.when(span, k) for k, span in spans.items()])))
+    latest = recent.select("url", "fetched_at", within.alias("span")).groupBy("url", "span").agg(F.max("fetched_at").alias("fetched_at"))
+    wanted = latest.join(urls, "url", "left_semi").select("url", "fetched_at")
+    return rep.only_responses(recent, cut_lineage(wanted))
+
+
 def scheduled_refresh(search_pages: DataFrame, detail_pages: DataFrame, stored: DataFrame, root: str) -> DataFrame:
     """Refresh the tables below ``root`` by every run not processed yet, in order; return a row per run processed so far.
 
@@ -205,21 +228,22 @@ def scheduled_refresh(search_pages: DataFrame, detail_pages: DataFrame, stored:
     version = done[-1]["table_version"] if done else table.write(bronze.keep_last(bronze.stored_rows(stored)))
     new_pages = search_pages.where(F.col("run_id") >= starts[todo[0]]["run_id"])
     batches = cut_lineage(bronze.batch_rows(ingest_batch(new_pages)))
+    spans = {k: _fetched_between(starts[k]["start"], *[run["start"] for run in starts[k + 1 : k + 2]]) for k in todo}
+    responses = store_rows(_repair_responses(table.read(version).unionByName(batches), detail_pages, spans))
     for k in todo:
         run, base = starts[k], table.read(version)
         batch = batches.where(F.col("arrival.run_id") == run["run_id"])
         loaded = store_rows(bronze.upsert(base, batch))
-        fetched = detail_pages.where(F.col("fetched_at") >= run["start"])
-        if k + 1 < len(starts):
-            fetched = fetched.where(F.col("fetched_at") < starts[k + 1]["start"])
-        outcomes = store_rows(rep.latest_outcomes(loaded, fetched))
-        version = table.write(rep.repair(loaded, outcomes))
-        silver = f"{root}/silver/v={version}"
-        sil.silver_table(table.read(version)).write.parquet(silver)
-        load, repaired = bronze.load_stats(base, batch).first(), rep.repair_stats(loaded, outcomes).first()
+        # A repair touches only rows without a room count, so the others are read once, to be written.
+        lacking, others = store_rows(rep.missing_rooms(loaded)), loaded.where(~rep.is_candidate())
+        outcomes = store_rows(rep.latest_outcomes(lacking, responses.where(spans[k])))
+        version = table.write(others.unionByName(rep.repair(lacking, outcomes)))
+        silver, clean = f"{root}/silver/v={version}", Observation()
+        sil.silver_table(table.read(version)).observe(clean, F.count("*").alias("n")).write.parquet(silver)
+        load, repaired = bronze.load_stats(base, batch).first(), rep.repair_stats(lacking, outcomes).first()
         done.append({
             "run_id": run["run_id"], "n_batch": load["batch_rows"], "n_added": load["added"], "n_fixed": repaired["fixed"],
-            "n_expired": repaired["expired"], "n_stored": repaired["remaining"], "n_clean": spark.read.parquet(silver).count(),
+            "n_expired": repaired["expired"], "n_stored": load["total"] - repaired["expired"], "n_clean": clean.get["n"],
             "table_version": version,
         })
         finished.write(spark.createDataFrame(done, REFRESHED).coalesce(1))

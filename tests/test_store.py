@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from listing_lake.functions import json_rules
-from listing_lake.operators import bronze
+from listing_lake.operators import bronze, repair
 from listing_lake.plans import jobs, runs
 from listing_lake.schemas import BRONZE, DETAIL_PAGES, LISTING_RECORD, SEARCH_PAGES
+from listing_lake.session import store_rows
 from listing_lake.sources import files, tables
 from listing_lake.streaming import streams
 
@@ -106,8 +107,6 @@ def test_completed_silver_keeps_every_silver_row(spark, sf_mid):
 
 
 def test_repair_reads_only_the_latest_response_of_candidates(spark, sf_mid):
-    from listing_lake.operators import repair
-
     listings, details = tables.listing_snapshot(spark, sf_mid), tables.detail_pages(spark, sf_mid)
     every, latest = repair.detail_outcome(details), repair.latest_outcomes(listings, details)
     assert 0 < latest.count() < every.count()
@@ -163,3 +162,38 @@ def test_a_scheduled_refresh_goes_on_where_it_stopped(spark, sf_mid, tmp_path, m
     versions = files.SnapshotStore(spark, f"{tmp_path}/whole/bronze").versions()
     assert jobs.scheduled_refresh(pages, details, listings, f"{tmp_path}/whole").sort("run_id").collect() == whole
     assert files.SnapshotStore(spark, f"{tmp_path}/whole/bronze").versions() == versions
+
+
+def test_a_scheduled_refresh_repairs_each_run_from_its_own_responses(spark, sf_mid, tmp_path, monkeypatch):
+    pages, details, listings = (read(spark, sf_mid) for read in (tables.search_pages, tables.detail_pages, tables.listing_snapshot))
+    # A made-up further run that began before the others, so that the spans of time overlap.
+    late = pages.withColumns({"run_id": F.col("run_id") + 100, "fetched_at": F.expr("fetched_at - INTERVAL 9 DAYS")})
+    pages = store_rows(pages.union(late.where(late.run_id == late.agg(F.min("run_id")).first()[0])))
+    starts = pages.groupBy("run_id").agg(F.min("fetched_at").alias("start")).sort("run_id").collect()
+    base, batches, want = bronze.keep_last(bronze.stored_rows(listings)), store_rows(bronze.batch_rows(jobs.ingest_batch(pages))), []
+    for run, following in zip(starts, [*starts[1:], None]):
+        loaded = store_rows(bronze.upsert(base, batches.where(F.col("arrival.run_id") == run.run_id)))
+        fetched = details.where(details.fetched_at >= run.start)
+        outcomes = repair.detail_outcome(fetched.where(details.fetched_at < following.start) if following else fetched)
+        counts, base = repair.repair_stats(loaded, outcomes).first(), store_rows(repair.repair(loaded, outcomes))
+        want.append((run.run_id, counts.fixed, counts.expired, counts.remaining))
+    searched, latest_outcomes = [], repair.latest_outcomes
+
+    def noted(table, responses):
+        searched.extend(responses.inputFiles())
+        return latest_outcomes(table, responses)
+
+    monkeypatch.setattr(jobs.rep, "latest_outcomes", noted)
+    got = jobs.scheduled_refresh(pages, details, listings, str(tmp_path)).sort("run_id").collect()
+    assert [(r.run_id, r.n_fixed, r.n_expired, r.n_stored) for r in got] == want and sum(w[1] for w in want) > 0
+    stored = files.SnapshotStore(spark, f"{tmp_path}/bronze").read()
+    assert sorted(stored.collect(), key=str) == sorted(base.select(*stored.columns).collect(), key=str)
+    assert searched and not set(searched) & set(details.inputFiles())  # the captured table is searched once for all runs
+
+
+def test_a_scheduled_refresh_without_clean_rows_or_responses(spark, tmp_path):
+    page = (1, 1, 1, "u", datetime(2024, 3, 4), 200, '<article><a href="/ro/oferta/one">A made-up flat</a></article>')
+    empty = lambda schema: spark.createDataFrame([], schema)
+    pages, details = spark.createDataFrame([page], SEARCH_PAGES), empty(DETAIL_PAGES)
+    got = jobs.scheduled_refresh(pages, details, empty(LISTING_RECORD), str(tmp_path)).collect()
+    assert [tuple(r) for r in got] == [(1, 1, 1, 0, 0, 1, 0)]
